@@ -1,0 +1,5 @@
+-- Portfolio -> fund -> company hierarchy.
+select
+    'Portfolio' as portfolio, fund, company_id, company_code, company_name, sector, status,
+    investment_month, exit_month
+from stage_companies

@@ -1,0 +1,6 @@
+-- Growth and LTM columns of the fact.
+select
+    company_id, period_month, arr_gbp_prior_month, arr_gbp_prior_year, arr_growth_mom_pct,
+    arr_growth_yoy_pct, revenue_gbp_prior_month, revenue_gbp_prior_year, revenue_growth_mom_pct,
+    revenue_growth_yoy_pct, revenue_ltm_months_available, revenue_ltm_gbp
+from fact_full

@@ -1,0 +1,8 @@
+-- The fact's own columns.
+select
+    company_id, period_month, period_end_date, company_code, company_name, fund, sector,
+    company_status, reporting_status, submission_due_date, source_extract_date, as_of_date,
+    currency, revenue_local, arr_local, fx_rate, revenue_gbp, arr_gbp, gross_churn_pct,
+    headcount, is_headcount_included, is_churn_value_outlier, is_headcount_outlier,
+    revenue_per_head_gbp, dq_flags
+from fact_full

@@ -1,0 +1,3 @@
+-- Expected company-months in the published shape.
+select company_id, period_month, period_end_date, submission_due_date, is_exit_month, as_of_date
+from spine_full

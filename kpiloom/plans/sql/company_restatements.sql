@@ -1,0 +1,8 @@
+-- Restatement columns of the fact.
+select
+    company_id, period_month, is_revenue_restated, is_arr_restated, is_gross_churn_restated,
+    is_headcount_restated, is_restated, original_extract_date, original_revenue_local,
+    original_arr_local, original_gross_churn_pct, original_headcount,
+    revenue_restatement_delta_local, arr_restatement_delta_local,
+    gross_churn_restatement_delta_pp, headcount_restatement_delta
+from fact_full

@@ -1,0 +1,4 @@
+-- ARR and like-for-like ARR growth per fund and for the portfolio.
+select period_month, node_type, node_name, companies_expected, companies_reported, arr_gbp,
+       arr_growth_mom_lfl_pct, arr_growth_yoy_lfl_pct
+from portfolio_rollup

@@ -1,0 +1,6 @@
+-- Latest versions in the published shape.
+select
+    company_id, period_month, source_extract_date, currency, fx_rate, is_fx_rate_overridden,
+    revenue, arr, gross_churn_pct, headcount, headcount_trailing_median, churn_trailing_median,
+    is_headcount_outlier, is_churn_value_outlier, is_period_under_query, version_count, dq_flags
+from latest_full

@@ -1,0 +1,3 @@
+-- Included portfolio headcount beside flagged companies, per month.
+select period_month, headcount, companies_headcount_flagged
+from portfolio_rollup where node_type = 'portfolio'

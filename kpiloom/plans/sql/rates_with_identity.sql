@@ -1,0 +1,7 @@
+-- Rates to GBP per month and currency, with GBP itself at 1.0 for every month.
+select rate_month, from_ccy, rate, is_overridden
+from stage_rates
+where from_ccy is distinct from 'GBP'
+union all
+select distinct rate_month, 'GBP' as from_ccy, 1.0::double as rate, false as is_overridden
+from stage_rates

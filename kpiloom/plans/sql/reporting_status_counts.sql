@@ -1,0 +1,3 @@
+-- Expected company-months per month and status.
+select period_month, reporting_status, count(*)::bigint as companies
+from fact_full group by all

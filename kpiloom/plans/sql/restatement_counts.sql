@@ -1,0 +1,9 @@
+-- Companies restating any metric, and each metric, per month and fund.
+select
+    period_month, fund,
+    sum(case when is_restated then 1 else 0 end)::bigint as companies_restated,
+    sum(case when is_revenue_restated then 1 else 0 end)::bigint as revenue_restated,
+    sum(case when is_arr_restated then 1 else 0 end)::bigint as arr_restated,
+    sum(case when is_gross_churn_restated then 1 else 0 end)::bigint as churn_restated,
+    sum(case when is_headcount_restated then 1 else 0 end)::bigint as headcount_restated
+from fact_full group by all

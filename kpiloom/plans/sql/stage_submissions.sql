@@ -1,0 +1,2 @@
+-- Cleansed submissions in the published shape.
+select * exclude (first_loaded_at) from staged_submissions_full

@@ -1,0 +1,8 @@
+-- Days between the due date and the first submission per expected company-month.
+select
+    s.company_id, s.period_month, s.submission_due_date,
+    l.original_extract_date as first_received,
+    cast(l.original_extract_date - s.submission_due_date as integer) as days_after_due,
+    (l.original_extract_date - s.submission_due_date) <= 0 as on_time
+from spine_full s
+left join latest_full l on l.company_id = s.company_id and l.period_month = s.period_month

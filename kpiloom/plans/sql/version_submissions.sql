@@ -1,0 +1,7 @@
+-- Versions in the published shape.
+select
+    company_id, period_month, source_extract_date, currency, is_currency_inferred,
+    revenue, arr, gross_churn_pct, headcount, is_period_under_query, version_number, is_latest,
+    version_count, original_revenue, original_arr, original_gross_churn_pct,
+    original_headcount, original_extract_date, dq_flags
+from versions_full

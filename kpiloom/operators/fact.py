@@ -177,3 +177,29 @@ def company_month_fact(spine: DataFrame, latest: DataFrame, params: Params) -> D
         }
     )
     return df.select(*PUBLISHED_FACT_COLUMNS)
+
+
+def _pairs(ddl: str) -> list[tuple[str, str]]:
+    return [tuple(part.strip().split(" ", 1)) for part in ddl.split(",")]
+
+
+# Contracted column types of the published fact, in column order.
+PUBLISHED_FACT_SCHEMA = _pairs(
+    "company_id string, period_month date, period_end_date date, company_code string, "
+    "company_name string, fund string, sector string, company_status string, "
+    "reporting_status string, submission_due_date date, source_extract_date date, "
+    "as_of_date date, currency string, revenue_local bigint, arr_local bigint, fx_rate double, "
+    "revenue_gbp double, arr_gbp double, gross_churn_pct double, headcount int, "
+    "is_headcount_included boolean, is_churn_value_outlier boolean, is_headcount_outlier boolean, "
+    "revenue_per_head_gbp double, dq_flags array<string>, "
+    "arr_gbp_prior_month double, arr_gbp_prior_year double, arr_growth_mom_pct double, "
+    "arr_growth_yoy_pct double, revenue_gbp_prior_month double, revenue_gbp_prior_year double, "
+    "revenue_growth_mom_pct double, revenue_growth_yoy_pct double, "
+    "revenue_ltm_months_available bigint, revenue_ltm_gbp double, "
+    "is_revenue_restated boolean, is_arr_restated boolean, is_gross_churn_restated boolean, "
+    "is_headcount_restated boolean, is_restated boolean, original_extract_date date, "
+    "original_revenue_local bigint, original_arr_local bigint, original_gross_churn_pct double, "
+    "original_headcount int, revenue_restatement_delta_local bigint, "
+    "arr_restatement_delta_local bigint, gross_churn_restatement_delta_pp double, "
+    "headcount_restatement_delta int"
+)

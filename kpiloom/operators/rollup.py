@@ -71,3 +71,14 @@ def portfolio_rollup(fact: DataFrame) -> DataFrame:
             "node_name": F.coalesce(F.col("fund"), F.lit("Portfolio")),
         }
     ).select(*ROLLUP_COLUMNS)
+
+# Contracted column types of the published roll-up, in column order.
+ROLLUP_SCHEMA = [
+    ("period_month", "date"), ("node_type", "string"), ("node_name", "string"),
+    ("companies_expected", "bigint"), ("companies_reported", "bigint"),
+    ("companies_headcount_flagged", "bigint"), ("companies_churn_flagged", "bigint"),
+    ("arr_gbp", "double"), ("revenue_gbp", "double"), ("headcount", "bigint"),
+    ("gross_churn_pct_arr_weighted", "double"), ("revenue_per_head_gbp", "double"),
+    ("arr_growth_mom_lfl_pct", "double"), ("arr_growth_yoy_lfl_pct", "double"),
+    ("revenue_growth_mom_lfl_pct", "double"), ("revenue_growth_yoy_lfl_pct", "double"),
+]

@@ -10,8 +10,6 @@ them many times (the quality report, publishing).
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 
 from kpiloom.config import DEFAULT, Params
@@ -20,88 +18,96 @@ from kpiloom.sources.tables import Inputs
 
 
 class Build:
+    """Lazy stages of one build over one set of inputs and parameters."""
+
+    STAGES = ("staged", "versions", "latest", "fact", "rollup")
+
     def __init__(self, inputs: Inputs, params: Params = DEFAULT):
         self.inputs = inputs
         self.params = params
-        self._materialised: dict[str, DataFrame] = {}
+        self._frames: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, params: Params = DEFAULT) -> "Build":
         return cls(Inputs.from_folder(spark, folder), params)
 
-    def _stage(self, name: str, df: DataFrame) -> DataFrame:
-        return self._materialised.get(name, df)
+    def _get(self, name: str, make) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = make()
+        return self._frames[name]
 
-    @cached_property
+    @property
     def companies(self) -> DataFrame:
-        return cleanse.stage_companies(self.inputs.companies)
+        return self._get("companies", lambda: cleanse.stage_companies(self.inputs.companies))
 
-    @cached_property
+    @property
     def rates(self) -> DataFrame:
-        return cleanse.stage_rates(self.inputs.rates, self.inputs.fx_overrides)
-
-    @cached_property
-    def submissions_with_load_time(self) -> DataFrame:
-        return cleanse.stage_submissions(
-            self.inputs.submissions,
-            self.companies,
-            self.inputs.code_aliases,
-            self.inputs.currency_aliases,
-            self.inputs.kpi_overrides,
-            keep_load_time=True,
+        return self._get(
+            "rates", lambda: cleanse.stage_rates(self.inputs.rates, self.inputs.fx_overrides)
+        )
+
+    @property
+    def staged(self) -> DataFrame:
+        """Staged submissions keeping ``first_loaded_at`` for version tie-breaks."""
+        return self._get(
+            "staged",
+            lambda: cleanse.stage_submissions(
+                self.inputs.submissions,
+                self.companies,
+                self.inputs.code_aliases,
+                self.inputs.currency_aliases,
+                self.inputs.kpi_overrides,
+                keep_load_time=True,
+            ),
         )
 
     @property
     def submissions(self) -> DataFrame:
         """Staged submissions in the published shape."""
-        return self.submissions_with_load_time.select(*cleanse.STAGE_SUBMISSIONS_COLUMNS)
-
-    @cached_property
-    def _versions(self) -> DataFrame:
-        return versions.version_submissions(self.submissions_with_load_time, self.companies)
+        return self.staged.select(*cleanse.STAGE_SUBMISSIONS_COLUMNS)
 
     @property
     def versions(self) -> DataFrame:
-        """Every version with all staged columns (see ``VERSION_COLUMNS``)."""
-        return self._stage("versions", self._versions)
-
-    @cached_property
-    def _latest(self) -> DataFrame:
-        return latest.latest_monthly(self.versions, self.rates, self.params)
+        """Every version with all staged columns (select ``VERSION_COLUMNS`` to publish)."""
+        return self._get("versions", lambda: versions.version_submissions(self.staged, self.companies))
 
     @property
     def latest(self) -> DataFrame:
-        return self._stage("latest", self._latest)
+        return self._get(
+            "latest", lambda: latest.latest_monthly(self.versions, self.rates, self.params)
+        )
 
-    @cached_property
+    @property
     def spine(self) -> DataFrame:
         """Expected company-months with the master attributes the fact needs."""
-        return spine.expected_months(self.companies, self.params, keep=fact.COMPANY_ATTRIBUTES)
-
-    @cached_property
-    def _fact(self) -> DataFrame:
-        return fact.company_month_fact(self.spine, self.latest, self.params)
+        return self._get(
+            "spine",
+            lambda: spine.expected_months(self.companies, self.params, keep=fact.COMPANY_ATTRIBUTES),
+        )
 
     @property
     def fact(self) -> DataFrame:
         """The published fact including growth and restatement columns."""
-        return self._stage("fact", self._fact)
-
-    @cached_property
-    def _rollup(self) -> DataFrame:
-        return rollup.portfolio_rollup(self.fact)
+        return self._get(
+            "fact", lambda: fact.company_month_fact(self.spine, self.latest, self.params)
+        )
 
     @property
     def rollup(self) -> DataFrame:
-        return self._stage("rollup", self._rollup)
+        return self._get("rollup", lambda: rollup.portfolio_rollup(self.fact))
 
-    def materialise(self, stages=("versions", "latest", "fact", "rollup")) -> "Build":
-        """Checkpoint the given stages (in order) so later reads skip their lineage.
+    def materialise(self, stages=STAGES) -> "Build":
+        """Checkpoint the given stages, upstream first, so later reads skip their lineage.
 
-        Uses reliable ``checkpoint()``, which writes to the cluster's shared
-        checkpoint folder and survives the loss of executors.
+        Reliable ``checkpoint()`` writes to the cluster's shared checkpoint
+        folder and survives the loss of executors. Downstream stages not yet
+        checkpointed are rebuilt on top of the checkpointed ones.
         """
-        for name in stages:
-            if name not in self._materialised:
-                self._materialised[name] = getattr(self, name).checkpoint(eager=True)
+        order = [s for s in self.STAGES if s in stages]
+        for name in order:
+            df = getattr(self, name).checkpoint(eager=True)
+            downstream = self.STAGES[self.STAGES.index(name) + 1:]
+            for later in downstream:
+                self._frames.pop(later, None)
+            self._frames[name] = df
         return self

@@ -22,6 +22,21 @@ STAGES: dict[str, list[str]] = {
     "spine_full": ["stage_companies"],
     "fact_full": ["spine_full", "latest_full"],
     "portfolio_rollup": ["fact_full"],
+    "check_unique_keys": [
+        "stage_companies", "stage_rates", "staged_submissions_full", "versions_full",
+        "spine_full", "fact_full", "portfolio_rollup",
+    ],
+    "check_not_null": ["stage_companies", "stage_rates", "staged_submissions_full", "fact_full", "versions_full"],
+    "check_accepted_values": ["stage_companies", "stage_rates", "staged_submissions_full", "fact_full"],
+    "check_company_references": ["staged_submissions_full", "stage_companies"],
+    "check_outlier_flags": ["latest_full"],
+    "check_missing_months": ["fact_full"],
+    "check_spine_covered": ["spine_full", "fact_full"],
+    "check_rollup_reconciles": ["portfolio_rollup"],
+    "check_rate_moves": ["stage_rates"],
+    "check_values_match_status": ["fact_full"],
+    "check_code_format": [],
+    "check_duplicate_overrides": [],
 }
 
 # Jobs with a SQL twin and the stages their statement reads.
@@ -45,6 +60,26 @@ QUERIES: dict[str, list[str]] = {
     "restatement_counts": ["fact_full"],
     "submission_timeliness": ["spine_full", "latest_full"],
     "reporting_status_as_of_series": ["stage_companies", "latest_full"],
+    "check_unique_keys": [],
+    "check_not_null": [],
+    "check_accepted_values": [],
+    "check_company_references": [],
+    "check_outlier_flags": [],
+    "check_missing_months": [],
+    "check_spine_covered": [],
+    "check_rollup_reconciles": [],
+    "check_rate_moves": [],
+    "check_values_match_status": [],
+    "check_code_format": [],
+    "check_duplicate_overrides": [],
+    "check_value_rules": ["stage_rates", "versions_full", "staged_submissions_full", "stage_companies", "latest_full"],
+    "check_rollup_against_fact": ["fact_full", "portfolio_rollup", "spine_full"],
+    "quality_report": [
+        "check_unique_keys", "check_not_null", "check_accepted_values", "check_company_references",
+        "check_outlier_flags", "check_missing_months", "check_spine_covered",
+        "check_rollup_reconciles", "check_rate_moves", "check_values_match_status",
+        "check_code_format", "check_duplicate_overrides",
+    ],
 }
 
 

@@ -1,0 +1,15 @@
+-- Offending non-null values per accepted-values check, with their row counts.
+select 'accepted_company_status' as check_name, status as value, count(*)::bigint as rows
+from stage_companies where status is not null and status not in ('Active', 'Exited') group by status
+union all
+select 'accepted_target_currency', to_ccy, count(*)::bigint
+from stage_rates where to_ccy is not null and to_ccy <> 'GBP' group by to_ccy
+union all
+select 'accepted_submission_currency', currency, count(*)::bigint
+from staged_submissions_full where currency is not null and currency not in ('GBP', 'EUR', 'USD', 'SEK') group by currency
+union all
+select 'accepted_reporting_status', reporting_status, count(*)::bigint
+from fact_full
+where reporting_status is not null and reporting_status not in
+    ('reported', 'reported_under_query', 'reported_not_convertible', 'not_expected', 'not_yet_reported', 'missing')
+group by reporting_status

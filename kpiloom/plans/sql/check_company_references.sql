@@ -1,0 +1,6 @@
+-- Resolved company ids that do not exist in the master, with the staged rows carrying them.
+select s.company_id, count(*)::bigint as rows
+from staged_submissions_full s
+where s.company_id is not null
+  and not exists (select 1 from stage_companies c where c.company_id = s.company_id)
+group by s.company_id

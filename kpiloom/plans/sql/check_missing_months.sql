@@ -1,0 +1,2 @@
+-- Expected company-months whose submission is overdue.
+select company_id, period_month, submission_due_date, fund from fact_full where reporting_status = 'missing'

@@ -1,0 +1,13 @@
+-- Null counts per check, one row per check even when it finds nothing.
+select 'not_null_company_id' as check_name, 'error' as severity,
+       sum(case when company_id is null then 1 else 0 end)::bigint as violations from stage_companies
+union all
+select 'not_null_company_code', 'error', sum(case when company_code is null then 1 else 0 end)::bigint from stage_companies
+union all
+select 'not_null_rate', 'error', sum(case when rate is null then 1 else 0 end)::bigint from stage_rates
+union all
+select 'not_null_resolved_company_id', 'error', sum(case when company_id is null then 1 else 0 end)::bigint from staged_submissions_full
+union all
+select 'not_null_reporting_status', 'error', sum(case when reporting_status is null then 1 else 0 end)::bigint from fact_full
+union all
+select 'not_null_currency', 'warn', sum(case when currency is null then 1 else 0 end)::bigint from versions_full

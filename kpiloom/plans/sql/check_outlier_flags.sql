@@ -1,0 +1,6 @@
+-- Latest company-months flagged as headcount or churn outliers.
+select 'headcount_outlier' as check_name, company_id, period_month, cast(headcount as double) as value
+from latest_full where is_headcount_outlier
+union all
+select 'churn_value_outlier', company_id, period_month, gross_churn_pct
+from latest_full where is_churn_value_outlier

@@ -1,0 +1,12 @@
+-- Rate moves above 10 percent against the previous row of the same currency, after overrides.
+with m as (
+    select
+        rate_month, from_ccy, rate,
+        lag(rate) over (partition by from_ccy order by rate_month) as prev_rate,
+        row_number() over (partition by from_ccy order by rate_month) as pos
+    from stage_rates
+)
+select rate_month, from_ccy, rate, prev_rate, rate / nullif(prev_rate, 0) - 1 as pct_change
+from m
+where pos > 1
+  and (abs(rate / nullif(prev_rate, 0) - 1) > 0.10 or (prev_rate = 0 and rate <> 0))

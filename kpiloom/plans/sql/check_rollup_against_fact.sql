@@ -1,0 +1,36 @@
+-- Roll-up rows whose ARR sum, weighted churn range or expected count disagree with the fact.
+with re as (
+    select
+        period_month,
+        case when grouping(fund) = 1 then 'portfolio' else 'fund' end as node_type,
+        coalesce(fund, 'Portfolio') as node_name,
+        sum(arr_gbp) as arr,
+        min(case when gross_churn_pct is not null and arr_gbp is not null then gross_churn_pct end) as cmin,
+        max(case when gross_churn_pct is not null and arr_gbp is not null then gross_churn_pct end) as cmax,
+        sum(case when reporting_status <> 'not_expected' then 1 else 0 end) as expected
+    from fact_full
+    group by grouping sets ((period_month), (period_month, fund))
+),
+j as (
+    select
+        coalesce(r.period_month, re.period_month) as period_month,
+        coalesce(r.node_type, re.node_type) as node_type,
+        coalesce(r.node_name, re.node_name) as node_name,
+        coalesce(r.arr_gbp, 0) as a_roll, coalesce(re.arr, 0) as a_fact,
+        r.gross_churn_pct_arr_weighted as w, re.cmin, re.cmax,
+        coalesce(r.companies_expected, 0) as e_roll, coalesce(re.expected, 0) as e_fact
+    from portfolio_rollup r
+    full join re on r.period_month = re.period_month and r.node_type = re.node_type and r.node_name = re.node_name
+)
+select period_month, node_type, node_name, 'arr_sum' as issue from j
+where abs(a_fact - a_roll) > greatest(0.01, 1e-9 * greatest(abs(a_fact), abs(a_roll)))
+union all
+select period_month, node_type, node_name, 'churn_bounds' from j
+where w is not null and (cmin is null
+    or w < cmin - 1e-9 * greatest(abs(cmin), abs(cmax), 1)
+    or w > cmax + 1e-9 * greatest(abs(cmin), abs(cmax), 1))
+union all
+select period_month, node_type, node_name, 'rows_count' from j where e_roll <> e_fact
+union all
+select null::date, null::varchar, null::varchar, 'fact_rows'
+where (select count(*) from fact_full) <> (select count(*) from spine_full)

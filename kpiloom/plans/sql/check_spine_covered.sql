@@ -1,0 +1,4 @@
+-- Expected company-months that did not reach the fact.
+select s.company_id, s.period_month
+from spine_full s
+where not exists (select 1 from fact_full f where f.company_id = s.company_id and f.period_month = s.period_month)

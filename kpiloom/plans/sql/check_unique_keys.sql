@@ -1,0 +1,26 @@
+-- Key values occurring more than once in stages that must be unique (nulls compare equal).
+select 'unique_company_id' as check_name, coalesce(company_id, '') as key_value, count(*)::bigint as copies
+from stage_companies group by company_id having count(*) > 1
+union all
+select 'unique_company_code', coalesce(company_code, ''), count(*)::bigint
+from stage_companies group by company_code having count(*) > 1
+union all
+select 'unique_rate_key', concat_ws('|', coalesce(cast(rate_month as varchar), ''), coalesce(from_ccy, '')), count(*)::bigint
+from stage_rates group by rate_month, from_ccy having count(*) > 1
+union all
+select 'unique_submission_key',
+       concat_ws('|', coalesce(company_id, ''), coalesce(cast(period_month as varchar), ''),
+                 coalesce(cast(source_extract_date as varchar), '')), count(*)::bigint
+from staged_submissions_full group by company_id, period_month, source_extract_date having count(*) > 1
+union all
+select 'unique_latest_version', concat_ws('|', coalesce(company_id, ''), coalesce(cast(period_month as varchar), '')), count(*)::bigint
+from versions_full where is_latest group by company_id, period_month having count(*) > 1
+union all
+select 'unique_spine_key', concat_ws('|', coalesce(company_id, ''), coalesce(cast(period_month as varchar), '')), count(*)::bigint
+from spine_full group by company_id, period_month having count(*) > 1
+union all
+select 'unique_fact_key', concat_ws('|', coalesce(company_id, ''), coalesce(cast(period_month as varchar), '')), count(*)::bigint
+from fact_full group by company_id, period_month having count(*) > 1
+union all
+select 'unique_rollup_key', concat_ws('|', coalesce(cast(period_month as varchar), ''), coalesce(node_name, '')), count(*)::bigint
+from portfolio_rollup group by period_month, node_name having count(*) > 1

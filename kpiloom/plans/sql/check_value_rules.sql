@@ -1,0 +1,19 @@
+-- Row rules with their numbers of violating rows.
+select 'rate_positive' as rule, sum(case when rate <= 0 then 1 else 0 end)::bigint as violations from stage_rates
+union all
+select 'metrics_non_negative',
+       sum(case when revenue < 0 or arr < 0 or gross_churn_pct < 0 or headcount < 0 then 1 else 0 end)::bigint
+from versions_full
+union all
+select 'period_valid', sum(case when is_period_under_query then 1 else 0 end)::bigint from staged_submissions_full
+union all
+select 'exit_date_iff_exited',
+       sum(case when (status = 'Exited' and exit_date is null)
+                  or (status is distinct from 'Exited' and exit_date is not null) then 1 else 0 end)::bigint
+from stage_companies
+union all
+select 'currency_matches_master', sum(case when l.currency <> c.reporting_currency then 1 else 0 end)::bigint
+from latest_full l left join stage_companies c on c.company_id = l.company_id
+where l.company_id is not null
+union all
+select 'rate_coverage', sum(case when fx_rate is null then 1 else 0 end)::bigint from latest_full

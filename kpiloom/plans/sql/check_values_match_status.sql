@@ -1,0 +1,5 @@
+-- Fact rows whose GBP values do not match their status.
+select company_id, period_month, reporting_status, revenue_gbp, arr_gbp
+from fact_full
+where (reporting_status <> 'reported' and (revenue_gbp is not null or arr_gbp is not null))
+   or (reporting_status = 'reported' and (revenue_gbp is null or arr_gbp is null))

@@ -1,0 +1,32 @@
+-- Every check with severity, violations and outcome.
+with names(check_name, severity, grp) as (
+    values
+        ('unique_company_id', 'error', 'u'), ('unique_company_code', 'error', 'u'),
+        ('unique_rate_key', 'error', 'u'), ('unique_submission_key', 'error', 'u'),
+        ('unique_latest_version', 'error', 'u'), ('unique_spine_key', 'error', 'u'),
+        ('unique_fact_key', 'error', 'u'), ('unique_rollup_key', 'error', 'u'),
+        ('accepted_company_status', 'error', 'a'), ('accepted_target_currency', 'error', 'a'),
+        ('accepted_submission_currency', 'error', 'a'), ('accepted_reporting_status', 'error', 'a'),
+        ('headcount_outlier', 'warn', 'o'), ('churn_value_outlier', 'warn', 'o')
+),
+counted as (
+    select n.check_name, n.severity,
+        coalesce(case n.grp
+            when 'u' then (select count(*) from check_unique_keys u where u.check_name = n.check_name)
+            when 'a' then (select sum(rows) from check_accepted_values a where a.check_name = n.check_name)
+            when 'o' then (select count(*) from check_outlier_flags o where o.check_name = n.check_name)
+        end, 0)::bigint as violations
+    from names n
+    union all select check_name, severity, violations from check_not_null
+    union all select 'check_company_references', 'error', (select count(*) from check_company_references)
+    union all select 'check_missing_months', 'warn', (select count(*) from check_missing_months)
+    union all select 'check_spine_covered', 'error', (select count(*) from check_spine_covered)
+    union all select 'check_rollup_reconciles', 'error', (select count(*) from check_rollup_reconciles)
+    union all select 'check_rate_moves', 'error', (select count(*) from check_rate_moves)
+    union all select 'check_values_match_status', 'error', (select count(*) from check_values_match_status)
+    union all select 'check_code_format', 'warn', (select coalesce(sum(rows), 0) from check_code_format)
+    union all select 'check_duplicate_overrides', 'error', (select count(*) from check_duplicate_overrides)
+)
+select check_name, severity, violations::bigint as violations,
+       case when violations = 0 then 'pass' when severity = 'error' then 'fail' else 'warn' end as outcome
+from counted

@@ -37,6 +37,9 @@ STAGES: dict[str, list[str]] = {
     "check_values_match_status": ["fact_full"],
     "check_code_format": [],
     "check_duplicate_overrides": [],
+    "rename_map": ["stage_companies"],
+    "folded_submissions": ["rename_map"],
+    "distinct_submissions": [],
 }
 
 # Jobs with a SQL twin and the stages their statement reads.
@@ -80,6 +83,22 @@ QUERIES: dict[str, list[str]] = {
         "check_rollup_reconciles", "check_rate_moves", "check_values_match_status",
         "check_code_format", "check_duplicate_overrides",
     ],
+    "fold_codes": ["folded_submissions"],
+    "resolve_company_codes": ["stage_companies"],
+    "rate_jumps": [],
+    "orphan_codes": [],
+    "duplicate_rows": [],
+    "version_deltas": ["distinct_submissions"],
+    "unit_suspects": [],
+    "metric_jumps": ["folded_submissions"],
+    "currency_problems": ["folded_submissions", "stage_companies"],
+    "rate_grid_gaps": [],
+    "unconvertible_rows": ["distinct_submissions"],
+    "period_end_mismatches": [],
+    "missing_months": ["stage_companies", "folded_submissions"],
+    "submission_lag": [],
+    "ratio_profile": ["folded_submissions"],
+    "out_of_lifetime": ["folded_submissions", "stage_companies"],
 }
 
 

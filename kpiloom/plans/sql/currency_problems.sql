@@ -1,0 +1,18 @@
+-- Distinct rows whose currency is blank, not ISO-like, or differs from the master's.
+with d as (
+    select distinct company_code, period_month, period_end_date, currency, revenue, arr,
+           gross_churn_pct, headcount, source_extract_date, folded_code
+    from folded_submissions
+),
+m as (select distinct company_code, reporting_currency from stage_companies),
+p as (
+    select d.company_code, d.currency,
+        case when d.currency is null or trim(d.currency, ' ') = '' then 'blank'
+             when not regexp_full_match(trim(d.currency, ' '), '[A-Z]{3}') then 'non_iso'
+             when m.reporting_currency is not null and trim(d.currency, ' ') <> m.reporting_currency
+                 then 'differs_from_master'
+        end as problem
+    from d left join m on m.company_code = d.folded_code
+)
+select company_code, currency, problem, count(*)::bigint as rows
+from p where problem is not null group by all

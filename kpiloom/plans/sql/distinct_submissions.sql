@@ -1,0 +1,4 @@
+-- Distinct rows over the nine template columns.
+select distinct company_code, period_month, period_end_date, currency, revenue, arr,
+       gross_churn_pct, headcount, source_extract_date
+from kpi_submissions

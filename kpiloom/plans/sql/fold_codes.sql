@@ -1,0 +1,4 @@
+-- Each distinct non-null raw code with its folded code.
+select distinct company_code as raw_company_code, folded_code, fold_how as how
+from folded_submissions
+where company_code is not null

@@ -1,0 +1,13 @@
+-- Raw submissions with their folded code and how it was folded.
+with f as (
+    select *, translate(upper(trim(company_code, ' ')), 'АВСЕНКМОРТХ', 'ABCEHKMOPTX') as folded
+    from kpi_submissions
+)
+select
+    f.* exclude (folded),
+    coalesce(r.renamed_to, f.folded) as folded_code,
+    case when r.renamed_to is not null then 'renamed'
+         when f.folded <> f.company_code then 'repaired'
+         else 'unchanged' end as fold_how
+from f
+left join rename_map r on r.folded_alias = f.folded

@@ -1,0 +1,19 @@
+-- Headcount moves above 50 percent between latest submissions of consecutive months present.
+with ranked as (
+    select folded_code, period_month, headcount, revenue,
+           row_number() over (partition by folded_code, period_month
+               order by source_extract_date desc, headcount desc nulls last, revenue desc nulls last) as rk
+    from folded_submissions
+    where company_code is not null
+),
+l as (
+    select folded_code, period_month, headcount, revenue,
+           lag(headcount) over (partition by folded_code order by period_month) as prev_headcount,
+           lag(revenue) over (partition by folded_code order by period_month) as prev_revenue
+    from ranked where rk = 1
+)
+select folded_code, period_month, headcount, prev_headcount,
+       cast(headcount as double) / nullif(cast(prev_headcount as double), 0) - 1 as headcount_change_pct,
+       cast(revenue as double) / nullif(cast(prev_revenue as double), 0) - 1 as revenue_change_pct
+from l
+where abs(cast(headcount as double) / nullif(cast(prev_headcount as double), 0) - 1) > 0.5

@@ -1,0 +1,13 @@
+-- In-life months of each company with no submission at all, exit month included.
+with e as (
+    select c.company_id, c.company_code, c.exit_month, cast(m.m as date) as month
+    from stage_companies c
+    join range(date '2024-09-01', date '2026-09-01', interval 1 month) m(m)
+      on cast(m.m as date) between greatest(coalesce(c.investment_month, date '2024-09-01'), date '2024-09-01')
+                               and least(coalesce(c.exit_month, date '2026-08-01'), date '2026-08-01')
+)
+select company_id, strftime(month, '%Y-%m') as period_month, coalesce(month = exit_month, false) as is_exit_month
+from e
+where not exists (
+    select 1 from folded_submissions s
+    where s.folded_code = e.company_code and s.period_month = strftime(e.month, '%Y-%m'))

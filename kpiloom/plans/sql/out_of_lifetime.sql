@@ -1,0 +1,13 @@
+-- Rows for months before a company's investment month or after its exit month.
+with d as (
+    select distinct company_code, period_month, period_end_date, currency, revenue, arr,
+           gross_churn_pct, headcount, source_extract_date, folded_code
+    from folded_submissions
+),
+j as (
+    select c.company_id, d.period_month, d.source_extract_date,
+        case when cast(d.period_month || '-01' as date) < c.investment_month then 'before_investment'
+             when cast(d.period_month || '-01' as date) > c.exit_month then 'after_exit' end as position
+    from d join stage_companies c on c.company_code = d.folded_code
+)
+select distinct company_id, period_month, source_extract_date, position from j where position is not null

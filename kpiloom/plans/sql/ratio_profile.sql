@@ -1,0 +1,14 @@
+-- Spread of revenue x 12 / ARR per folded code, by median descending.
+with d as (
+    select distinct company_code, period_month, period_end_date, currency, revenue, arr,
+           gross_churn_pct, headcount, source_extract_date, folded_code
+    from folded_submissions
+    where company_code is not null and revenue is not null and arr is not null and arr <> 0
+)
+select folded_code,
+       round(min(revenue * 12.0 / arr), 2) as min_ratio,
+       round(quantile_cont(revenue * 12.0 / arr, 0.5), 2) as median_ratio,
+       round(max(revenue * 12.0 / arr), 2) as max_ratio,
+       count(*)::bigint as n
+from d group by folded_code
+order by median_ratio desc nulls last, folded_code

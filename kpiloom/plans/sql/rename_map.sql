@@ -1,0 +1,13 @@
+-- Folded alias code -> normalised master code of its company; latest valid_to, then smaller id, wins.
+select folded_alias, renamed_to
+from (
+    select
+        translate(upper(trim(a.raw_code, ' ')), 'АВСЕНКМОРТХ', 'ABCEHKMOPTX') as folded_alias,
+        c.company_code as renamed_to,
+        row_number() over (
+            partition by translate(upper(trim(a.raw_code, ' ')), 'АВСЕНКМОРТХ', 'ABCEHKMOPTX')
+            order by a.valid_to desc nulls first, a.company_id asc) as rk
+    from code_aliases a
+    join stage_companies c on c.company_id = a.company_id
+)
+where rk = 1

@@ -10,7 +10,7 @@ grid as (
         coalesce(cast(m.m as date) = c.exit_month, false) as is_exit_month,
         last_day(cast(m.m as date)) + 10 as due
     from runs r
-    cross join stage_companies c
+    join stage_companies c on true
     join range(date '2024-09-01', date '2026-09-01', interval 1 month) m(m)
         on cast(m.m as date) between greatest(coalesce(c.investment_month, date '2024-09-01'), date '2024-09-01')
                                  and least(coalesce(c.exit_month, r.last_month), r.last_month)

@@ -1,0 +1,24 @@
+-- Each raw code and month text with every company id it resolves to, and how.
+with pairs as (
+    select company_code as raw_company_code, period_month as raw_period_month, count(*)::bigint as rows,
+           upper(trim(company_code, ' ')) as code
+    from kpi_submissions group by all
+),
+al as (
+    select p.*, a.company_id as alias_id
+    from pairs p
+    left join code_aliases a
+        on a.raw_code = p.code
+        and p.raw_period_month between coalesce(a.valid_from, '0000-00') and coalesce(a.valid_to, '9999-99')
+)
+select
+    x.raw_company_code,
+    x.raw_period_month as period_month,
+    coalesce(x.alias_id, c.company_id) as company_id,
+    case when x.alias_id is not null then 'aliased'
+         when c.company_id is not null and x.code <> x.raw_company_code then 'normalised'
+         when c.company_id is not null then 'exact'
+         else 'unresolved' end as how,
+    x.rows
+from al x
+left join stage_companies c on c.company_code = x.code and x.alias_id is null

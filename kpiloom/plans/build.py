@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kpiloom.config import DEFAULT, Params
 from kpiloom.operators import cleanse, fact, latest, rollup, spine, versions
+from kpiloom.session import shared_root
 from kpiloom.sources.tables import Inputs
 
 
@@ -103,6 +104,7 @@ class Build:
         folder and survives the loss of executors. Downstream stages not yet
         checkpointed are rebuilt on top of the checkpointed ones.
         """
+        shared_root(self.inputs.companies.sparkSession)
         order = [s for s in self.STAGES if s in stages]
         for name in order:
             df = getattr(self, name).checkpoint(eager=True)

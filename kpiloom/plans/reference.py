@@ -99,6 +99,11 @@ QUERIES: dict[str, list[str]] = {
     "submission_lag": [],
     "ratio_profile": ["folded_submissions"],
     "out_of_lifetime": ["folded_submissions", "stage_companies"],
+    "validate_kpi_files": [],
+    "column_checksums": [],
+    "diff_extracts": [],
+    "check_freshness": [],
+    "restatement_log": ["versions_full"],
 }
 
 

@@ -5,5 +5,5 @@ per_month as (
     select month, list(distinct from_ccy) filter (where rate is not null) as present
     from r group by month
 )
-select month, unnest(list_filter((select ccys from seen), x -> not list_contains(coalesce(present, []), x))) as from_ccy
+select month, unnest(list_filter((select ccys from seen), lambda x: not list_contains(coalesce(present, []), x))) as from_ccy
 from per_month

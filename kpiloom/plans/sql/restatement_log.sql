@@ -1,0 +1,17 @@
+-- Every superseded version beside the next newer version of its company-month.
+select
+    o.company_id, o.period_month,
+    o.source_extract_date as old_extract_date, n.source_extract_date as new_extract_date,
+    o.revenue as old_revenue, n.revenue as new_revenue, n.revenue - o.revenue as revenue_delta,
+    o.arr as old_arr, n.arr as new_arr, n.arr - o.arr as arr_delta,
+    o.gross_churn_pct as old_gross_churn_pct, n.gross_churn_pct as new_gross_churn_pct,
+    n.gross_churn_pct - o.gross_churn_pct as gross_churn_delta_pp,
+    o.headcount as old_headcount, n.headcount as new_headcount,
+    cast(n.headcount - o.headcount as integer) as headcount_delta,
+    n.source_extract_date as restated_at,
+    n.first_loaded_at as detected_in_load
+from versions_full o
+join versions_full n
+  on o.company_id is not distinct from n.company_id
+ and o.period_month = n.period_month
+ and o.version_number = n.version_number + 1

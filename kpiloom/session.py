@@ -8,6 +8,7 @@ that every executor and a restarted driver see the same files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,15 +35,23 @@ def builder(app_name: str = "kpiloom") -> SparkSession.Builder:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when none is configured."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder.
+
+    Read from the SparkContext (which honours ``spark.checkpoint.dir``). Only
+    a local-mode session with none configured, such as a test run, gets a fresh
+    private folder; on a cluster a missing setting is an error, because a
+    machine-local folder is not visible to other executors.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "No shared folder configured: set spark.checkpoint.dir "
-            "(or call SparkContext.setCheckpointDir) to a path every executor can reach."
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "No shared folder configured: set spark.checkpoint.dir "
+                "to a path every executor can reach."
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

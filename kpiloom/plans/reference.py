@@ -40,6 +40,19 @@ STAGES: dict[str, list[str]] = {
     "rename_map": ["stage_companies"],
     "folded_submissions": ["rename_map"],
     "distinct_submissions": [],
+    "quality_report": [
+        "check_unique_keys", "check_not_null", "check_accepted_values", "check_company_references",
+        "check_outlier_flags", "check_missing_months", "check_spine_covered",
+        "check_rollup_reconciles", "check_rate_moves", "check_values_match_status",
+        "check_code_format", "check_duplicate_overrides",
+    ],
+}
+
+# Jobs whose statement is another job's file.
+SAME_AS = {
+    "stream_latest_versions": "latest_versions_table",
+    "incremental_latest_merge": "latest_versions_table",
+    "stream_company_month_fact": "company_month_fact",
 }
 
 # Jobs with a SQL twin and the stages their statement reads.
@@ -104,6 +117,11 @@ QUERIES: dict[str, list[str]] = {
     "diff_extracts": [],
     "check_freshness": [],
     "restatement_log": ["versions_full"],
+    "stream_latest_versions": ["versions_full"],
+    "incremental_latest_merge": ["versions_full"],
+    "stream_company_month_fact": ["fact_full"],
+    "publish_marts": ["quality_report"],
+    "enforce_mart_schema": [],
 }
 
 
@@ -132,7 +150,7 @@ def reference_sql(name: str) -> str:
     if name in STAGES:
         deps = list(dict.fromkeys(STAGES[name] + deps))
     stages = [s for s in _ordered(deps) if s != name]
-    body = _text(name)
+    body = _text(SAME_AS.get(name, name))
     if not stages:
         return body
     ctes = ",\n".join(f"{s} as (\n{_text(s)}\n)" for s in stages)

@@ -1,0 +1,4 @@
+-- Mismatches between the marts and their contracted schemas; correct jobs give none.
+select null::varchar as table_name, null::varchar as column_name,
+       null::varchar as expected_type, null::varchar as actual_type
+where false

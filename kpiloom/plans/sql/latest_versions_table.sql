@@ -1,0 +1,6 @@
+-- Latest version of every company-month with its version count and original values.
+select company_id, period_month, source_extract_date, currency, revenue, arr, gross_churn_pct,
+       headcount, version_count, original_revenue, original_arr, original_gross_churn_pct,
+       original_headcount, original_extract_date
+from versions_full
+where is_latest

@@ -1,0 +1,6 @@
+-- The quality report plus the publish decision.
+select * from quality_report
+union all
+select 'publish', 'error',
+       (select count(*) from quality_report where outcome = 'fail')::bigint,
+       case when (select count(*) from quality_report where outcome = 'fail') = 0 then 'published' else 'blocked' end

@@ -28,10 +28,7 @@ VERSION_COLUMNS = [
     "original_headcount", "original_extract_date", "dq_flags",
 ]
 
-# Null-safe surrogate of the group key: (is the id null, id or empty text).
-_GROUP = ["_g_null", "_g_id", "period_month"]
-_CLASS = _GROUP + ["source_extract_date", "first_loaded_at"]
-# Raw values that tell apart distinct rows inside one tie class.
+# Raw values that tell apart distinct rows received on the same day at the same time.
 _TIE_BREAK = [
     "raw_company_code", "raw_period_end_date", "raw_currency", "raw_revenue", "raw_arr",
     "raw_gross_churn_pct", "raw_headcount",
@@ -65,36 +62,43 @@ def rank_versions(rows: DataFrame) -> DataFrame:
 
     ``rows`` needs company_id, period_month, source_extract_date,
     first_loaded_at, the four metrics and the raw tie-break columns. Null ids
-    form one group per month.
+    (and null months) form groups of their own.
+
+    Group and class keys are non-null structs, so null fields compare equal,
+    no null filter is inferred, and both uses of ``rows`` share one shuffle of
+    the de-duplicated submissions. A tie class is one company-month's versions
+    received on one day, so the class table holds at most one row per receipt
+    day per company-month however many versions arrive.
     """
     keyed = rows.withColumns(
-        {"_g_null": F.col("company_id").isNull(), "_g_id": F.coalesce("company_id", F.lit(""))}
+        {
+            "_group": F.struct("company_id", "period_month"),
+            "_class": F.struct("company_id", "period_month", "source_extract_date"),
+        }
     )
-    classes = keyed.groupBy(*_CLASS).agg(
+    newest_in_class = [F.col("first_loaded_at").desc()] + [F.col(c).desc_nulls_last() for c in _TIE_BREAK]
+    numbered = keyed.withColumn(
+        "_rn", F.row_number().over(Window.partitionBy("_class").orderBy(*newest_in_class))
+    )
+    classes = keyed.groupBy("_group", "_class").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min_by(
             F.struct(*[F.col(c).alias(c) for c in _ORIGINALS]),
-            F.struct(*[F.col(c) for c in _TIE_BREAK]),
+            F.struct("first_loaded_at", *_TIE_BREAK),
         ).alias("_oldest_in_class"),
     )
-    newest_first = Window.partitionBy(*_GROUP).orderBy(
-        F.col("source_extract_date").desc(), F.col("first_loaded_at").desc()
-    )
+    newest_first = Window.partitionBy("_group").orderBy(F.col("_class.source_extract_date").desc())
     whole_group = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     classes = classes.select(
-        *_CLASS,
+        "_class",
         F.coalesce(
             F.sum("_n").over(newest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_newer"),
         F.sum("_n").over(whole_group).cast("bigint").alias("version_count"),
         F.last("_oldest_in_class").over(whole_group).alias("_original"),
-        F.last("source_extract_date").over(whole_group).alias("original_extract_date"),
-    )
-    in_class = Window.partitionBy(*_CLASS).orderBy(
-        *[F.col(c).desc_nulls_last() for c in _TIE_BREAK]
+        F.last("_class.source_extract_date").over(whole_group).alias("original_extract_date"),
     )
-    numbered = keyed.withColumn("_rn", F.row_number().over(in_class))
-    ranked = numbered.join(classes, _CLASS, "inner")
+    ranked = numbered.join(classes, "_class", "inner")
     version_number = (F.col("_newer") + F.col("_rn")).cast("int")
     return ranked.withColumns(
         {
@@ -102,7 +106,7 @@ def rank_versions(rows: DataFrame) -> DataFrame:
             "is_latest": version_number == F.lit(1),
             **{f"original_{c}": F.col(f"_original.{c}") for c in _ORIGINALS},
         }
-    ).drop("_g_null", "_g_id", "_n", "_newer", "_rn", "_original")
+    ).drop("_group", "_class", "_n", "_newer", "_rn", "_original")
 
 
 def version_submissions(staged: DataFrame, staged_companies: DataFrame) -> DataFrame:

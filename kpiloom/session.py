@@ -16,8 +16,11 @@ from pyspark.sql import SparkSession
 # Settings the jobs are designed around. AQE re-plans joins from runtime sizes
 # (broadcasting a side only once its shuffle shows it is small) and splits
 # skewed shuffle partitions of hot companies; the session time zone is pinned so
-# dates and timestamps mean the same on every executor.
+# dates and timestamps mean the same on every executor. Letting a join on
+# (company, month) reuse a partitioning by company alone means the latest
+# versions, the spine join and the growth windows share one shuffle by company.
 RECOMMENDED_CONF = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

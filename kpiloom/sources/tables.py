@@ -62,7 +62,8 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read ``<folder>/<table>.parquet`` with the documented schema."""
-    return conform(spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet"), table)
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    return conform(spark.read.schema(ddl(table)).parquet(path), table)
 
 
 def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:

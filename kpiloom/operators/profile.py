@@ -387,3 +387,42 @@ def out_of_lifetime(
         .select("company_id", "period_month", "source_extract_date", "position")
         .distinct()
     )
+
+
+def alias_overlaps(code_aliases: DataFrame) -> DataFrame:
+    """Raw codes whose reviewed alias ranges overlap, so one submission fans out.
+
+    A sweep instead of pairing aliases: each non-empty range becomes a start and
+    an end event, and a running sum per code counts the aliases in force. Codes
+    where more than one is in force at once are reported with the first month
+    of overlap, the most aliases in force together, and the alias and company
+    counts. Ranges are inclusive ``YYYY-MM`` text; a null bound is open.
+    """
+    ranges = code_aliases.select(
+        "raw_code",
+        "company_id",
+        F.coalesce("valid_from", F.lit("0000-00")).alias("_from"),
+        F.coalesce("valid_to", F.lit("9999-99")).alias("_to"),
+    ).filter(F.col("_from") <= F.col("_to"))
+    events = ranges.select(
+        "raw_code",
+        F.explode(
+            F.array(
+                F.struct(F.col("_from").alias("month"), F.lit(0).alias("kind"), F.lit(1).alias("step")),
+                F.struct(F.col("_to").alias("month"), F.lit(1).alias("kind"), F.lit(-1).alias("step")),
+            )
+        ).alias("_e"),
+    ).select("raw_code", "_e.month", "_e.kind", "_e.step")
+    sweep = Window.partitionBy("raw_code").orderBy("month", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    active = events.withColumn("in_force", F.sum("step").over(sweep) + F.when(F.col("kind") == 1, 1).otherwise(0))
+    per_code = active.groupBy("raw_code").agg(
+        F.max("in_force").cast("bigint").alias("max_in_force"),
+        F.min(F.when((F.col("in_force") > 1) & (F.col("kind") == 0), F.col("month"))).alias("first_overlap_month"),
+    )
+    counts = ranges.groupBy("raw_code").agg(
+        F.count(F.lit(1)).cast("bigint").alias("aliases"),
+        F.countDistinct("company_id").cast("bigint").alias("companies"),
+    )
+    return per_code.filter(F.col("max_in_force") > 1).join(counts, "raw_code").select(
+        "raw_code", "aliases", "companies", "first_overlap_month", "max_in_force"
+    )

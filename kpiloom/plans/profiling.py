@@ -112,3 +112,8 @@ def out_of_lifetime(spark: SparkSession, folder: str) -> DataFrame:
     """Rows for months before investment or after exit."""
     b = _b(spark, folder)
     return profile.out_of_lifetime(b.inputs.submissions, b.inputs.code_aliases, b.companies)
+
+
+def alias_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw codes whose reviewed alias ranges overlap."""
+    return profile.alias_overlaps(_b(spark, folder).inputs.code_aliases)

@@ -122,6 +122,7 @@ QUERIES: dict[str, list[str]] = {
     "stream_company_month_fact": ["fact_full"],
     "publish_marts": ["quality_report"],
     "enforce_mart_schema": [],
+    "alias_overlaps": [],
 }
 
 

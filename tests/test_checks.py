@@ -97,3 +97,19 @@ def test_quality_report_and_publish(spark, build):
     out = {r["check_name"]: r for r in quality.publish_marts_for(spark, Build(build.inputs, PARAMS)).collect()}
     assert out["publish"]["outcome"] == "blocked"
     assert out["publish"]["violations"] == sum(1 for r in report.values() if r["outcome"] == "fail")
+
+
+def test_alias_overlaps_sweep(spark):
+    from kpiloom.operators.profile import alias_overlaps
+    from kpiloom.sources.tables import ddl
+
+    # Made-up alias rows: X has two overlapping ranges and one disjoint; Y is inverted (empty).
+    rows = [
+        ("X", "PC-1", "2024-01", "2024-06", "r", "a"),
+        ("X", "PC-2", "2024-06", None, "r", "a"),
+        ("X", "PC-3", None, "2023-12", "r", "a"),
+        ("Y", "PC-1", "2024-05", "2024-04", "r", "a"),
+        ("Z", "PC-1", None, None, "r", "a"),
+    ]
+    out = alias_overlaps(spark.createDataFrame(rows, ddl("code_aliases"))).collect()
+    assert [tuple(r) for r in out] == [("X", 3, 3, "2024-06", 2)]

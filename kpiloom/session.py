@@ -1,9 +1,9 @@
 """Session helpers: recommended settings and shared working folders.
 
 Jobs that must persist state between runs (landing tables, streaming progress,
-published marts) keep it under the cluster's shared checkpoint folder, read
-from ``spark.checkpoint.dir`` or the SparkContext's checkpoint directory, so
-that every executor and a restarted driver see the same files.
+published marts) keep it under the cluster's shared folder, named by
+``spark.checkpoint.dir``, so that every executor and a restarted driver see the
+same files.
 """
 
 from __future__ import annotations
@@ -28,6 +28,9 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# The private folder of each local-mode application that runs without the setting.
+_PRIVATE_ROOTS: dict[str, str] = {}
+
 
 def builder(app_name: str = "kpiloom") -> SparkSession.Builder:
     """A SparkSession builder carrying the recommended settings."""
@@ -38,23 +41,25 @@ def builder(app_name: str = "kpiloom") -> SparkSession.Builder:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The folder that ``spark.checkpoint.dir`` names, the same in every session.
 
-    Read from the SparkContext (which honours ``spark.checkpoint.dir``). Only
-    a local-mode session with none configured, such as a test run, gets a fresh
-    private folder; on a cluster a missing setting is an error, because a
-    machine-local folder is not visible to other executors.
+    Spark itself checkpoints into a new random subfolder per session, which a
+    restarted job could not find again. Only a local-mode session without the
+    setting, such as a test run, gets a fresh private folder; on a cluster a
+    missing setting is an error, because other executors cannot see a
+    machine-local folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or _PRIVATE_ROOTS.get(sc.applicationId)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "No shared folder configured: set spark.checkpoint.dir "
                 "to a path every executor can reach."
             )
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-        root = sc.getCheckpointDir()
+        root = _PRIVATE_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="run-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from kpiloom.llm.licenses import find_licenses
+from kpiloom.llm.pii import find_pii, fit_pii
+from kpiloom.llm.quality_rules import ledger, mask, passes
 from kpiloom.llm.simhash import simhash_groups
 from kpiloom.llm.toxicity import fit_toxicity
 
@@ -37,3 +40,31 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("row.doc_id", "score").select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the personal data found in it, counted and located."""
+    docs = table(spark, folder, "documents")
+    return docs.select("doc_id", find_pii(fit_pii(docs)).alias("found")).select("doc_id", "found.*")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the licences that it names or is under."""
+    docs = table(spark, folder, "documents")
+    return docs.select("doc_id", find_licenses().alias("found")).select("doc_id", "found.*")
+
+
+def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its measurements, its failure bits and the strict policy's verdict."""
+    basic = F.col("failures").bitwiseAND(F.lit(mask(["too_few_words", "repeated_words"]))) != 0
+    return ledger(table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        basic.alias("base_failed"),
+        passes("strict").alias("kept"),
+        "failures",
+    )

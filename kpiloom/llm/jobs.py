@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kpiloom.llm.licenses import find_licenses
+from kpiloom.llm.mixing import mix
 from kpiloom.llm.pii import find_pii, fit_pii
 from kpiloom.llm.quality_rules import ledger, mask, passes
 from kpiloom.llm.simhash import simhash_groups
@@ -68,3 +69,9 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
         passes("strict").alias("kept"),
         "failures",
     )
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its slot and position in a mixture of sources by tempered weights."""
+    docs = table(spark, folder, "documents").select("doc_id", "source")
+    return mix(docs).select("row.doc_id", "row.source", "weight", "slot", "position")

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kpiloom.llm.licenses import find_licenses
 from kpiloom.llm.mixing import mix
+from kpiloom.llm.packing import pack, read_ranks
 from kpiloom.llm.pii import find_pii, fit_pii
 from kpiloom.llm.quality_rules import ledger, mask, passes
+from kpiloom.llm.sentencepieces import decode, encode, read_model
 from kpiloom.llm.simhash import simhash_groups
 from kpiloom.llm.toxicity import fit_toxicity
 
@@ -75,3 +77,16 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its slot and position in a mixture of sources by tempered weights."""
     docs = table(spark, folder, "documents").select("doc_id", "source")
     return mix(docs).select("row.doc_id", "row.source", "weight", "slot", "position")
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's piece ids, and whether decoding them gives back its text."""
+    model = read_model(spark)
+    encoded = encode(table(spark, folder, "documents").select("doc_id", "text"), model)
+    restored = decode("ids", model).eqNullSafe(F.col("row.text"))
+    return encoded.select("row.doc_id", F.size("ids").alias("n_pieces"), "ids", restored.alias("restored"))
+
+
+def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token rows of one length."""
+    return pack(table(spark, folder, "documents"), read_ranks(spark))

@@ -16,6 +16,7 @@ from kpiloom.llm.quality_rules import ledger, mask, passes
 from kpiloom.llm.sentencepieces import decode, encode, read_model
 from kpiloom.llm.simhash import simhash_groups
 from kpiloom.llm.toxicity import fit_toxicity
+from kpiloom.llm.vectors import near_duplicate_vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +91,8 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token rows of one length."""
     return pack(table(spark, folder, "documents"), read_ranks(spark))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its number of near-duplicates and its group."""
+    return near_duplicate_vectors(table(spark, folder, "embeddings"))

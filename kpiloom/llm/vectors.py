@@ -59,8 +59,15 @@ def in_range(x: np.ndarray, links: np.ndarray, queries: np.ndarray, threshold: f
     """Pairs (query row, other row) with a cosine of at least ``threshold`` that a graph search finds.
 
     ``links`` has a row of neighbours per vector, padded with the vector itself.
+    The walk follows them as they point; spreading out also goes back along
+    them, so that no vector is out of reach for want of a link to it.
     """
     medoid = int(np.argmax(x @ x.sum(0)))
+    n = len(x)
+    there = np.repeat(np.arange(n), links.shape[1]) * n + links.ravel()
+    back = links.ravel() * n + np.repeat(np.arange(n), links.shape[1])
+    tail, head = np.divmod(np.unique(np.concatenate([there, back])), n)
+    first = np.searchsorted(tail, np.arange(n + 1))
     pairs = []
     for start in range(0, len(queries), BLOCK):
         q = queries[start : start + BLOCK]
@@ -92,8 +99,9 @@ def in_range(x: np.ndarray, links: np.ndarray, queries: np.ndarray, threshold: f
         at, node = np.concatenate([rows, i]), np.concatenate([q, beam[i, k]])
         seen[at, node] = True
         while len(at):
-            code = np.unique(np.repeat(at, links.shape[1]) * len(x) + links[node].ravel())
-            i, other = np.divmod(code, len(x))
+            width = first[node + 1] - first[node]
+            place = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width - first[node], width)
+            i, other = np.divmod(np.unique(np.repeat(at, width) * n + head[place]), n)
             new = ~seen[i, other]
             i, other = i[new], other[new]
             close = np.einsum("pd,pd->p", x[q[i]], x[other]) >= threshold - SLACK
@@ -120,7 +128,7 @@ def smallest_reachable(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndar
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.9, shard_rows: int = 500, overlap: int = 5, max_pivots: int = 20_000
+    vectors: DataFrame, threshold: float = 0.9, shard_rows: int = 500, overlap: int = 4, max_pivots: int = 20_000
 ) -> DataFrame:
     """Groups of vectors whose cosine is at least ``threshold``, whatever their labels.
 
@@ -204,3 +212,26 @@ def near_duplicate_vectors(
         F.coalesce("component_id", "vec_id").alias("component_id"),
         (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"),
     )
+
+
+def audited_recall(vectors: DataFrame, groups: DataFrame, threshold: float = 0.9, queries: int = 256) -> float:
+    """The share of true links that ``groups`` counts, over at most ``queries`` vectors drawn by a hash.
+
+    Compares the drawn vectors with every vector in one pass over ``vectors``.
+    Rows that cannot link must be left out of ``vectors``; 1.0 if no link is true.
+    """
+    drawn = vectors.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id")).limit(queries).toPandas()
+    if drawn.empty:
+        return 1.0
+    ids, q = drawn["vec_id"].to_numpy(), unit_rows(drawn["embedding"])
+
+    def count(batches):
+        for batch in batches:
+            near = unit_rows(batch["embedding"]) @ q.T >= threshold
+            near &= batch["vec_id"].to_numpy()[:, None] != ids
+            yield pd.DataFrame({"vec_id": ids, "true_links": near.sum(0)})
+
+    true = vectors.select("vec_id", "embedding").mapInPandas(count, "vec_id long, true_links long")
+    sums = true.groupBy("vec_id").agg(F.sum("true_links").alias("t")).join(groups, "vec_id")
+    row = sums.agg(F.sum(F.least("t", "n_links")).alias("found"), F.sum("t").alias("t")).first()
+    return row["found"] / row["t"] if row["t"] else 1.0

@@ -15,6 +15,7 @@ from kpiloom.llm.pii import find_pii, fit_pii
 from kpiloom.llm.quality_rules import ledger, mask, passes
 from kpiloom.llm.sentencepieces import decode, encode, read_model
 from kpiloom.llm.simhash import simhash_groups
+from kpiloom.llm.suffixes import remove_repeats
 from kpiloom.llm.toxicity import fit_toxicity
 from kpiloom.llm.vectors import near_duplicate_vectors
 
@@ -96,3 +97,8 @@ def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding with its number of near-duplicates and its group."""
     return near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with what remains of it without passages that an earlier one holds."""
+    return remove_repeats(table(spark, folder, "documents")).drop("kept")

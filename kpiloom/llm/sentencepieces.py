@@ -16,16 +16,18 @@ two neighbouring pieces are what the model makes of their joint text.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE_MARK = "▁"
 CHUNK_CHARS = 32_768
+PHRASE_CHARS = 300
 
 
 def default_model() -> str:
@@ -48,24 +50,47 @@ class Codec:
         if spec.trainer_spec.model_type != spec.trainer_spec.BPE or not spec.trainer_spec.byte_fallback:
             raise ValueError("a byte-pair model with byte fallback is needed")
         self.prefix = " " if spec.normalizer_spec.add_dummy_prefix else ""
-        self.decoder = sentencepiece.SentencePieceProcessor(model_proto=model)
         spec.normalizer_spec.add_dummy_prefix = False
         self.encoder = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
         self.texts = [p.piece.replace(SPACE_MARK, " ") for p in spec.pieces]
         self.plain = [p.type == p.NORMAL for p in spec.pieces]
         self.known = {t for t, plain in zip(self.texts, self.plain) if plain}
         self.longest = max(map(len, self.known))
-        self.mark = [self.encoder.piece_to_id(f"<0x{b:02X}>") for b in SPACE_MARK.encode()]
+        if any(" " in text.lstrip(" ") for text in self.known):
+            raise ValueError("pieces must not span several words")
+        self.mark = np.array([self.encoder.piece_to_id(f"<0x{b:02X}>") for b in SPACE_MARK.encode()])
+        self.bytes = [
+            text.encode() if p.type == p.NORMAL else bytes([int(p.piece[3:5], 16)]) if p.type == p.BYTE else b""
+            for text, p in zip(self.texts, spec.pieces)
+        ]
         self.fit = lru_cache(maxsize=100_000)(self._fit)
 
     def pieces(self, text: str) -> np.ndarray:
         """Ids of a stretch of text; a literal space mark becomes its bytes, so that decoding returns it."""
-        if SPACE_MARK not in text:
-            return self.encoder.encode(text, out_type="numpy", num_threads=1).astype(np.int32)
-        ids: list[int] = []
-        for i, part in enumerate(text.split(SPACE_MARK)):
-            ids += self.mark * (i > 0) + self.encoder.encode(part, num_threads=1)
-        return np.array(ids, np.int32)
+        parts = []
+        for stretch in text.split(SPACE_MARK):
+            if parts:
+                parts.append(self.mark)
+            parts += [self.encoder.encode(part, out_type="numpy", num_threads=1) for part in self.phrases(stretch)]
+        return np.concatenate(parts).astype(np.int32)
+
+    @staticmethod
+    def phrases(text: str) -> Iterator[str]:
+        """The text in parts of some hundred characters, cut where a word begins; short parts merge faster."""
+        start = 0
+        while len(text) - start > 2 * PHRASE_CHARS:
+            cut = text.find(" ", start + PHRASE_CHARS)
+            while cut > 0 and text[cut - 1] == " ":
+                cut = text.find(" ", cut + 1)
+            if cut < 0:
+                break
+            yield text[start:cut]
+            start = cut
+        yield text[start:]
+
+    def text(self, ids: list[int]) -> str:
+        """The text that pieces stand for."""
+        return b"".join([self.bytes[i] for i in ids]).decode("utf-8", "replace").removeprefix(self.prefix)
 
     def _fit(self, a: int, b: int) -> bool:
         """Whether two pieces may stand side by side; bytes of unknown characters never merge."""
@@ -173,12 +198,12 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> Dat
     return short.unionByName(giant.join(encoded, "key").select("row", path("chunks").alias("ids")))
 
 
-def decode(ids: str, model: bytes):
+def decode(ids: str, model: bytes) -> Column:
     """The text for a column of piece ids; null for null."""
 
     @F.pandas_udf("string")
     def text(rows: pd.Series) -> pd.Series:
-        decoder = codec(model).decoder
-        return pd.Series([None if r is None else decoder.decode(r.tolist()) for r in rows], dtype=object)
+        c = codec(model)
+        return pd.Series([None if r is None else c.text(r.tolist()) for r in rows], dtype=object)
 
     return text(ids)

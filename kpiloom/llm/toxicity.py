@@ -89,9 +89,11 @@ def learned_terms(texts: DataFrame, size: int) -> list[str]:
                 seen.update(terms)
                 if label:
                     toxic.update(terms)
-            yield pd.DataFrame({"term": list(toxic), "toxic": list(toxic.values()), "clean": 0})
-            clean = {t: k - toxic[t] for t, k in seen.items() if k > toxic[t]}
-            yield pd.DataFrame({"term": list(clean), "toxic": 0, "clean": list(clean.values())})
+            yield pd.DataFrame({
+                "term": pd.Series(list(seen), dtype=object),
+                "toxic": [toxic[t] for t in seen],
+                "clean": [n - toxic[t] for t, n in seen.items()],
+            })
 
     k, n, z = F.col("toxic"), F.col("toxic") + F.col("clean"), 3.0
     share = k / n

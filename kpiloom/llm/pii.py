@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from kpiloom.llm.boosting import BoostedTrees
+from kpiloom.llm.sampling import bounded_sample
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -153,7 +154,7 @@ class PiiModel:
 
 
 def fit_pii(docs: DataFrame, max_docs: int = 5_000, precision: float = 0.95) -> PiiModel:
-    """Train the span scorer on at most ``max_docs`` documents, the first by a hash of doc_id.
+    """Train the span scorer on at most ``max_docs`` documents, drawn by a hash of doc_id.
 
     Each kind's threshold is the lowest score at which ``precision`` of the
     spans in an unseen quarter of the sample are real. A kind gets none, and so
@@ -170,7 +171,8 @@ def fit_pii(docs: DataFrame, max_docs: int = 5_000, precision: float = 0.95) ->
             for t in texts.fillna("")
         ])
 
-    sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
+    chosen = bounded_sample(docs.select("doc_id").where("doc_id is not null"), F.col("doc_id"), max_docs)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     unseen = (F.pmod(F.xxhash64(F.lit("unseen"), "doc_id"), F.lit(4)) == 0).alias("unseen")
     rows = sample.select(unseen, F.explode(examples("text")).alias("s")).select("unseen", "s.*").collect()
     model = PiiModel()

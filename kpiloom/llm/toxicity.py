@@ -20,6 +20,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, functions as F
 
+from kpiloom.llm.sampling import bounded_sample
+
 # Common English insults.
 INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
 
@@ -146,19 +148,17 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_terms: int = 5_000) -> ToxicityModel:
     """Learn a scorer from the ``toxic`` labels (0 or 1) of at most ``max_rows`` documents.
 
-    The rows are the first by a hash of doc_id, so the choice is random but
+    The rows are drawn by a hash of doc_id, so the choice is random but
     repeatable; the bound is what allows them to be broadcast. Null labels are
     left out. Three in four rows fit the trees, the others the calibration.
     Without both labels among the rows, the score is the share of toxic labels
     (one half if there is none at all).
     """
     part = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(4))
-    chosen = (
-        labels.where("doc_id is not null and toxic in (0, 1)")
-        .select("doc_id", F.col("toxic").cast("double").alias("toxic"), part.alias("part"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
+    usable = labels.where("doc_id is not null and toxic in (0, 1)").select(
+        "doc_id", F.col("toxic").cast("double").alias("toxic"), part.alias("part")
     )
+    chosen = bounded_sample(usable, F.col("doc_id"), max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     terms = sorted({*INSULTS, *learned_terms(texts.select("text", "toxic"), max_terms)})
     model = ToxicityModel(terms, 0.5)

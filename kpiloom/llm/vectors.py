@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
 from kpiloom.llm.components import connected_components
+from kpiloom.llm.sampling import bounded_sample
 from kpiloom.session import shared_root
 
 NEAR, RANDOM, SPREAD = 32, 8, 1.2  # candidates for a vector's links, and how much longer a detour may be
@@ -149,7 +150,7 @@ def near_duplicate_vectors(
         rows.where("v is not null").groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
     )
     wanted = min(max_pivots, -(-classes.count() // shard_rows))
-    drawn = classes.select("v").orderBy(F.xxhash64("v")).limit(wanted).collect()
+    drawn = classes.join(F.broadcast(bounded_sample(classes.select("id"), F.col("id"), max(1, wanted))), "id").collect()
     pivots: dict[int, np.ndarray] = {}
     for size in {len(r["v"]) for r in drawn}:
         pivots[size] = unit_rows(pd.Series([r["v"] for r in drawn if len(r["v"]) == size]))
@@ -220,7 +221,8 @@ def audited_recall(vectors: DataFrame, groups: DataFrame, threshold: float = 0.9
     Compares the drawn vectors with every vector in one pass over ``vectors``.
     Rows that cannot link must be left out of ``vectors``; 1.0 if no link is true.
     """
-    drawn = vectors.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id")).limit(queries).toPandas()
+    chosen = bounded_sample(vectors.select("vec_id"), F.col("vec_id"), queries)
+    drawn = vectors.select("vec_id", "embedding").join(F.broadcast(chosen), "vec_id").toPandas()
     if drawn.empty:
         return 1.0
     ids, q = drawn["vec_id"].to_numpy(), unit_rows(drawn["embedding"])

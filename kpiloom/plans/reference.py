@@ -1,162 +1,17 @@
-"""Reference SQL: an independent statement of what each job returns.
+"""DuckDB statements of what some jobs return.
 
-Each job with a SQL twin has a ``.sql`` file in ``sql/`` named after it, written
-for DuckDB over the raw tables registered as views under their table names.
-Shared stages are their own files and are prefixed as CTEs, so every statement
-is self-contained. The tests run both and compare rows.
+A job whose result plain SQL can state has a ``.sql`` file in ``sql/`` named
+after it, written for DuckDB over the raw tables registered as views under
+their table names. The tests run both and compare rows.
 """
 
 from __future__ import annotations
 
-from functools import cache
 from importlib import resources
 
-# Shared stages and the stages each one reads.
-STAGES: dict[str, list[str]] = {
-    "stage_companies": [],
-    "stage_rates": [],
-    "pivot_overrides": [],
-    "staged_submissions_full": ["stage_companies", "pivot_overrides"],
-    "versions_full": ["staged_submissions_full", "stage_companies"],
-    "latest_full": ["versions_full", "stage_rates"],
-    "spine_full": ["stage_companies"],
-    "fact_full": ["spine_full", "latest_full"],
-    "portfolio_rollup": ["fact_full"],
-    "check_unique_keys": [
-        "stage_companies", "stage_rates", "staged_submissions_full", "versions_full",
-        "spine_full", "fact_full", "portfolio_rollup",
-    ],
-    "check_not_null": ["stage_companies", "stage_rates", "staged_submissions_full", "fact_full", "versions_full"],
-    "check_accepted_values": ["stage_companies", "stage_rates", "staged_submissions_full", "fact_full"],
-    "check_company_references": ["staged_submissions_full", "stage_companies"],
-    "check_outlier_flags": ["latest_full"],
-    "check_missing_months": ["fact_full"],
-    "check_spine_covered": ["spine_full", "fact_full"],
-    "check_rollup_reconciles": ["portfolio_rollup"],
-    "check_rate_moves": ["stage_rates"],
-    "check_values_match_status": ["fact_full"],
-    "check_code_format": [],
-    "check_duplicate_overrides": [],
-    "rename_map": ["stage_companies"],
-    "folded_submissions": ["rename_map"],
-    "distinct_submissions": [],
-    "quality_report": [
-        "check_unique_keys", "check_not_null", "check_accepted_values", "check_company_references",
-        "check_outlier_flags", "check_missing_months", "check_spine_covered",
-        "check_rollup_reconciles", "check_rate_moves", "check_values_match_status",
-        "check_code_format", "check_duplicate_overrides",
-    ],
-}
-
-# Jobs whose statement is another job's file.
-SAME_AS = {
-    "stream_latest_versions": "latest_versions_table",
-    "incremental_latest_merge": "latest_versions_table",
-    "stream_company_month_fact": "company_month_fact",
-}
-
-# Jobs with a SQL twin and the stages their statement reads.
-QUERIES: dict[str, list[str]] = {
-    "stage_companies": [],
-    "stage_rates": [],
-    "rates_with_identity": ["stage_rates"],
-    "company_dimension": ["stage_companies"],
-    "pivot_overrides": [],
-    "stage_submissions": ["staged_submissions_full"],
-    "version_submissions": ["versions_full"],
-    "latest_monthly": ["latest_full"],
-    "company_month_spine": ["spine_full"],
-    "company_month_fact": ["fact_full"],
-    "company_growth": ["fact_full"],
-    "company_restatements": ["fact_full"],
-    "portfolio_rollup": ["fact_full"],
-    "fund_arr_lfl_growth": ["portfolio_rollup"],
-    "reporting_status_counts": ["fact_full"],
-    "portfolio_headcount_flags": ["portfolio_rollup"],
-    "restatement_counts": ["fact_full"],
-    "submission_timeliness": ["spine_full", "latest_full"],
-    "reporting_status_as_of_series": ["stage_companies", "latest_full"],
-    "check_unique_keys": [],
-    "check_not_null": [],
-    "check_accepted_values": [],
-    "check_company_references": [],
-    "check_outlier_flags": [],
-    "check_missing_months": [],
-    "check_spine_covered": [],
-    "check_rollup_reconciles": [],
-    "check_rate_moves": [],
-    "check_values_match_status": [],
-    "check_code_format": [],
-    "check_duplicate_overrides": [],
-    "check_value_rules": ["stage_rates", "versions_full", "staged_submissions_full", "stage_companies", "latest_full"],
-    "check_rollup_against_fact": ["fact_full", "portfolio_rollup", "spine_full"],
-    "quality_report": [
-        "check_unique_keys", "check_not_null", "check_accepted_values", "check_company_references",
-        "check_outlier_flags", "check_missing_months", "check_spine_covered",
-        "check_rollup_reconciles", "check_rate_moves", "check_values_match_status",
-        "check_code_format", "check_duplicate_overrides",
-    ],
-    "fold_codes": ["folded_submissions"],
-    "resolve_company_codes": ["stage_companies"],
-    "rate_jumps": [],
-    "orphan_codes": [],
-    "duplicate_rows": [],
-    "version_deltas": ["distinct_submissions"],
-    "unit_suspects": [],
-    "metric_jumps": ["folded_submissions"],
-    "currency_problems": ["folded_submissions", "stage_companies"],
-    "rate_grid_gaps": [],
-    "unconvertible_rows": ["distinct_submissions"],
-    "period_end_mismatches": [],
-    "missing_months": ["stage_companies", "folded_submissions"],
-    "submission_lag": [],
-    "ratio_profile": ["folded_submissions"],
-    "out_of_lifetime": ["folded_submissions", "stage_companies"],
-    "validate_kpi_files": [],
-    "column_checksums": [],
-    "diff_extracts": [],
-    "check_freshness": [],
-    "restatement_log": ["versions_full"],
-    "stream_latest_versions": ["versions_full"],
-    "incremental_latest_merge": ["versions_full"],
-    "stream_company_month_fact": ["fact_full"],
-    "publish_marts": ["quality_report"],
-    "enforce_mart_schema": [],
-    "alias_overlaps": [],
-}
-
-
-@cache
-def _text(name: str) -> str:
-    return resources.files("kpiloom.plans").joinpath("sql", f"{name}.sql").read_text("utf-8").strip()
-
-
-def _ordered(deps: list[str]) -> list[str]:
-    seen: list[str] = []
-
-    def visit(stage: str) -> None:
-        for dep in STAGES[stage]:
-            visit(dep)
-        if stage not in seen:
-            seen.append(stage)
-
-    for d in deps:
-        visit(d)
-    return seen
-
-
-def reference_sql(name: str) -> str:
-    """The self-contained DuckDB statement for job ``name``."""
-    deps = QUERIES[name]
-    if name in STAGES:
-        deps = list(dict.fromkeys(STAGES[name] + deps))
-    stages = [s for s in _ordered(deps) if s != name]
-    body = _text(SAME_AS.get(name, name))
-    if not stages:
-        return body
-    ctes = ",\n".join(f"{s} as (\n{_text(s)}\n)" for s in stages)
-    return f"with {ctes}\nselect * from (\n{body}\n) as result"
-
 
 def all_reference_sql() -> dict[str, str]:
-    return {name: reference_sql(name) for name in QUERIES}
+    """The statements by job name."""
+    folder = resources.files("kpiloom.plans").joinpath("sql")
+    files = sorted((f for f in folder.iterdir() if f.name.endswith(".sql")), key=lambda f: f.name)
+    return {f.name.removesuffix(".sql"): f.read_text("utf-8").strip() for f in files}

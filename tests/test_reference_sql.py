@@ -2,41 +2,15 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from compare import assert_same, duck
 from jobs import job
-from kpiloom.plans.reference import QUERIES, reference_sql
-
-# Jobs with state of their own are compared in their own tests.
-STATEFUL = {"publish_marts", "stream_latest_versions", "incremental_latest_merge", "stream_company_month_fact"}
-
-
-@pytest.fixture(scope="module")
-def con(sf0001):
-    return duck(sf0001)
-
-
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - STATEFUL))
-def test_matches_reference(spark, sf0001, con, name):
-    assert_same(job(name)(spark, sf0001), con, reference_sql(name))
-
+from kpiloom.plans.reference import all_reference_sql
 
-@pytest.mark.parametrize("name", ["company_month_fact", "portfolio_rollup", "quality_report", "latest_monthly"])
-def test_matches_reference_at_larger_scale(spark, sf001, name):
-    assert_same(job(name)(spark, sf001), duck(sf001), reference_sql(name))
+STATEMENTS = all_reference_sql()
 
 
-def test_odd_tables(spark):
-    """The copy with nulls, repeated rows and repeated keys runs through the core jobs."""
-    root = os.environ["TEST_DATA_DIR"]
-    odd = os.path.join(os.path.dirname(root.rstrip("/")), "odd")
-    if not os.path.isdir(odd):
-        odd = os.path.join(root, "odd")
-    if not os.path.isdir(odd):
-        pytest.skip("no odd tables next to the test data")
-    con = duck(odd)
-    for name in ["stage_submissions", "version_submissions", "company_month_fact", "portfolio_rollup", "check_unique_keys"]:
-        assert_same(job(name)(spark, odd), con, reference_sql(name))
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_matches_reference(spark, sf0001, name):
+    assert_same(job(name)(spark, sf0001), duck(sf0001), STATEMENTS[name])

@@ -89,10 +89,11 @@ def diff_extracts(submissions: DataFrame, cutoff: dt.datetime) -> DataFrame:
 
     Each distinct (key, values) tuple is tagged with whether the old load had
     it; since every old row is also a new row, a key's sets differ exactly when
-    it has more distinct tuples now than then.
+    it has more distinct tuples now than then. The cut-off is compared as it
+    reads, without a time zone, like the landing times.
     """
     tuples = submissions.groupBy(*_DIFF_KEY, *_DIFF_VALUES).agg(
-        F.max((F.col("loaded_at") <= F.lit(cutoff)).cast("int")).alias("_in_old")
+        F.max((F.col("loaded_at") <= F.lit(cutoff.isoformat(" ")).cast("timestamp_ntz")).cast("int")).alias("_in_old")
     )
     per_key = tuples.groupBy(*_DIFF_KEY).agg(
         F.sum("_in_old").cast("bigint").alias("old_versions"),
@@ -167,7 +168,7 @@ def restatement_log(versions: DataFrame) -> DataFrame:
     joined = old.join(
         new,
         F.col("company_id").eqNullSafe(F.col("_n_id"))
-        & (F.col("period_month") == F.col("_n_month"))
+        & F.col("period_month").eqNullSafe(F.col("_n_month"))
         & (F.col("version_number") == F.col("_n_next")),
         "inner",
     )

@@ -22,14 +22,20 @@ LATEST_COLUMNS = [
 def attach_rate(df: DataFrame, staged_rates: DataFrame, target: str) -> DataFrame:
     """Exact-month rate lookup: the target currency gets 1.0, no rate gives null.
 
-    There is no carry-forward from an earlier month. The rate table is bounded
-    by months x currencies and is broadcast after a size check.
+    There is no carry-forward from an earlier month. Where the source repeats a
+    month and currency with different rates, an overridden one comes first and
+    then the highest, so a row is never multiplied. The rate table is bounded by
+    months x currencies and is broadcast after a size check.
     """
-    fx = staged_rates.select(
-        F.col("rate_month").alias("_fx_month"),
-        F.col("from_ccy").alias("_fx_ccy"),
-        F.col("rate").alias("_fx_rate"),
-        F.col("is_overridden").alias("_fx_overridden"),
+    fx = (
+        staged_rates.groupBy(F.col("rate_month").alias("_fx_month"), F.col("from_ccy").alias("_fx_ccy"))
+        .agg(F.max(F.struct("is_overridden", "rate")).alias("_fx"))
+        .select(
+            "_fx_month",
+            "_fx_ccy",
+            F.col("_fx.rate").alias("_fx_rate"),
+            F.col("_fx.is_overridden").alias("_fx_overridden"),
+        )
     )
     joined = df.join(
         broadcast_if_small(fx),

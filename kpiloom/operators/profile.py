@@ -240,17 +240,23 @@ def _master_by_code(staged_companies: DataFrame, *cols: str) -> DataFrame:
 def currency_problems(
     submissions: DataFrame, code_aliases: DataFrame, staged_companies: DataFrame
 ) -> DataFrame:
-    """Distinct rows whose currency is blank, not ISO-like, or differs from the master's."""
+    """Distinct rows whose currency is blank, not ISO-like, or differs from the master's.
+
+    Each row counts once. Where companies share a code, a currency that any of
+    them reports in is no difference.
+    """
     rows = with_folded_code(distinct_rows(submissions), "company_code", code_aliases, staged_companies)
     master = broadcast_if_small(
-        _master_by_code(staged_companies, F.col("reporting_currency").alias("_m_ccy")).distinct()
+        _master_by_code(staged_companies, F.col("reporting_currency").alias("_m_ccy"))
+        .groupBy("_m_code")
+        .agg(F.collect_set("_m_ccy").alias("_m_ccys"))
     )
     rows = rows.join(master, F.col("folded_code") == F.col("_m_code"), "left")
     trimmed = F.trim("currency")
     problem = (
         F.when(F.col("currency").isNull() | (trimmed == F.lit("")), F.lit("blank"))
         .when(~trimmed.rlike(ISO_CURRENCY_FORM), F.lit("non_iso"))
-        .when(F.col("_m_ccy").isNotNull() & (trimmed != F.col("_m_ccy")), F.lit("differs_from_master"))
+        .when((F.size("_m_ccys") > 0) & ~F.array_contains("_m_ccys", trimmed), F.lit("differs_from_master"))
     )
     return (
         rows.withColumn("problem", problem)

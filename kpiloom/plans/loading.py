@@ -1,10 +1,8 @@
 """Landing of delivered files and load reconciliation jobs.
 
-The landing table is append-only and lives under the shared folder. Its own
-``file_checksum`` column is the record of what has been loaded, so there is a
-single source of truth: a re-run finds every checksum already landed, treats
-the files as duplicates and appends nothing. Rejected files are appended to a
-quarantine table with the rule that rejected them.
+The landing table is append-only and lives under the shared folder. Beside it
+lies a small table with one row per file that was loaded or rejected: a re-run
+finds every checksum there, treats the files as duplicates and appends nothing.
 """
 
 from __future__ import annotations
@@ -32,7 +30,7 @@ LANDED_SCHEMA = (
     "source_extract_date string, file_name string, file_checksum string, extract_date date, "
     "row_number int"
 )
-REJECTED_SCHEMA = "file_name string, received_at timestamp_ntz, file_checksum string, reason string"
+FILES_SCHEMA = "file_name string, received_at timestamp_ntz, file_checksum string, outcome string, batch int"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -44,10 +42,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     """The landing table's rows (empty when nothing has landed yet)."""
-    rows = f"{landing}/rows"
-    if _exists(spark, rows):
-        return spark.read.schema(LANDED_SCHEMA).parquet(rows)
-    return spark.createDataFrame([], LANDED_SCHEMA)
+    return _read(spark, f"{landing}/rows", LANDED_SCHEMA)
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def land_batch(spark: SparkSession, delivered: DataFrame, landing: str) -> int:
@@ -55,21 +54,38 @@ def land_batch(spark: SparkSession, delivered: DataFrame, landing: str) -> int:
 
     A file is a duplicate when an accepted file of this batch received earlier
     has the same bytes, or when its checksum has already landed.
+
+    ``files`` holds one row per file that was loaded or rejected. A batch writes
+    its rows first and then its files, each to a folder of the batch's number,
+    so that a batch stopped halfway is written again in the same place.
     """
+    files = _read(spark, f"{landing}/files", FILES_SCHEMA)
+    number = (files.agg(F.max("batch")).first()[0] or 0) + 1
     judged = kpi_files.judge_files(delivered)
-    already = read_landed(spark, landing).select("file_checksum")
-    outcomes = kpi_files.file_outcomes(judged, already).cache()
+    already = files.filter(F.col("outcome") == F.lit("loaded")).select("file_checksum")
+    outcomes = kpi_files.file_outcomes(judged.select(*kpi_files.VERDICT_COLUMNS), already)
+    known = files.select("file_name", "file_checksum", "outcome")
+    news = outcomes.filter(F.col("outcome") != F.lit("duplicate")).join(
+        known, ["file_name", "file_checksum", "outcome"], "left_anti"
+    )
+    news = news.select("file_name", "received_at", "file_checksum", "outcome").persist()
     try:
-        rows = kpi_files.landed_rows(outcomes)
-        rejected = kpi_files.rejected_files(outcomes)
-        n = rows.count()
-        if n:
-            rows.write.mode("append").parquet(f"{landing}/rows")
-        if rejected.limit(1).count():
-            rejected.write.mode("append").parquet(f"{landing}/rejected")
-        return n
+        if news.isEmpty():
+            return 0
+        loaded = news.filter(F.col("outcome") == F.lit("loaded")).select("file_name")
+        rows = kpi_files.landed_rows(judged.join(loaded, "file_name", "left_semi"))
+        path = f"{landing}/rows/batch={number}"
+        rows.write.mode("overwrite").parquet(path)
+        news.write.mode("overwrite").parquet(f"{landing}/files/batch={number}")
+        return spark.read.schema(LANDED_SCHEMA).parquet(path).count()
     finally:
-        outcomes.unpersist()
+        news.unpersist()
+
+
+def read_rejected(spark: SparkSession, landing: str) -> DataFrame:
+    """Every rejected file once, with the rule that rejected it."""
+    files = _read(spark, f"{landing}/files", FILES_SCHEMA).filter(F.col("outcome").startswith("rejected_"))
+    return files.select("file_name", "received_at", "file_checksum", F.col("outcome").alias("reason"))
 
 
 def landing_path(spark: SparkSession, folder: str, name: str) -> str:

@@ -1,13 +1,14 @@
 """Versioning: every submission of a company-month is kept and ranked.
 
 Newer means a later receipt date, then a later first landing time; remaining
-ties are broken by the raw values so the ranking is deterministic. The ranking
+ties are broken by a hash of the raw values and then the values themselves, so
+the ranking is deterministic. The ranking
 is computed in two levels so that a company-month with a huge number of
 versions (an automated feed re-sending history) never forces one task to sort
 and buffer all of them:
 
-1. rows are counted per *tie class* (company-month, receipt date, landing time)
-   with a partial aggregate, and a window over that small class table gives
+1. rows are counted per *tie class* (company-month, receipt date, landing time,
+   part of the hash) with a partial aggregate, and a window over that small class table gives
    each class the number of newer versions, the group size and the original
    values;
 2. a window partitioned by the full class key numbers the few rows inside each
@@ -33,6 +34,7 @@ _TIE_BREAK = [
     "raw_company_code", "raw_period_end_date", "raw_currency", "raw_revenue", "raw_arr",
     "raw_gross_churn_pct", "raw_headcount",
 ]
+TIE_PARTS = 32
 _ORIGINALS = ["revenue", "arr", "gross_churn_pct", "headcount"]
 
 
@@ -67,16 +69,22 @@ def rank_versions(rows: DataFrame) -> DataFrame:
     Group and class keys are non-null structs, so null fields compare equal,
     no null filter is inferred, and both uses of ``rows`` share one shuffle of
     the de-duplicated submissions. A tie class is one company-month's versions
-    received on one day, so the class table holds at most one row per receipt
-    day per company-month however many versions arrive.
+    received on one day and landed at one time; those of all unresolved codes
+    share a null id, so a class is dealt into ``TIE_PARTS`` parts by its raw values.
     """
     keyed = rows.withColumns(
         {
             "_group": F.struct("company_id", "period_month"),
-            "_class": F.struct("company_id", "period_month", "source_extract_date"),
+            "_class": F.struct(
+                "company_id",
+                "period_month",
+                "source_extract_date",
+                "first_loaded_at",
+                F.pmod(F.xxhash64(*_TIE_BREAK), F.lit(TIE_PARTS)).alias("part"),
+            ),
         }
     )
-    newest_in_class = [F.col("first_loaded_at").desc()] + [F.col(c).desc_nulls_last() for c in _TIE_BREAK]
+    newest_in_class = [F.col(c).desc_nulls_last() for c in _TIE_BREAK]
     numbered = keyed.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("_class").orderBy(*newest_in_class))
     )
@@ -84,10 +92,12 @@ def rank_versions(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"),
         F.min_by(
             F.struct(*[F.col(c).alias(c) for c in _ORIGINALS]),
-            F.struct("first_loaded_at", *_TIE_BREAK),
+            F.struct(*_TIE_BREAK),
         ).alias("_oldest_in_class"),
     )
-    newest_first = Window.partitionBy("_group").orderBy(F.col("_class.source_extract_date").desc())
+    newest_first = Window.partitionBy("_group").orderBy(
+        *(F.col(f"_class.{c}").desc() for c in ("source_extract_date", "first_loaded_at", "part"))
+    )
     whole_group = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     classes = classes.select(
         "_class",

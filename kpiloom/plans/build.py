@@ -3,9 +3,8 @@
 ``Build`` wires the operators together over one set of raw tables and
 parameters. Each stage is a lazy DataFrame created on first use, so any job
 (a mart, a check, a profile) asks for the stages it needs and Spark plans them
-as one query. ``materialise()`` cuts the lineage of the heavily re-used stages
-with reliable checkpoints in the shared checkpoint folder, for jobs that read
-them many times (the quality report, publishing).
+as one query. ``materialise()`` writes the heavily re-used stages to the shared
+folder, for jobs that read them many times (the quality report, publishing).
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kpiloom.config import DEFAULT, Params
 from kpiloom.operators import cleanse, fact, latest, rollup, spine, versions
-from kpiloom.session import shared_root
+from kpiloom.session import new_run_path
 from kpiloom.sources.tables import Inputs
 
 
@@ -98,18 +97,15 @@ class Build:
         return self._get("rollup", lambda: rollup.portfolio_rollup(self.fact))
 
     def materialise(self, stages=STAGES) -> "Build":
-        """Checkpoint the given stages, upstream first, so later reads skip their lineage.
+        """Write the given stages as Parquet, upstream first, and go on from what was written.
 
-        Reliable ``checkpoint()`` writes to the cluster's shared checkpoint
-        folder and survives the loss of executors. Downstream stages not yet
-        checkpointed are rebuilt on top of the checkpointed ones.
+        Later reads take only the columns they need from the shared folder and
+        survive the loss of executors. Stages after a written one are built on it.
         """
-        shared_root(self.inputs.companies.sparkSession)
-        order = [s for s in self.STAGES if s in stages]
-        for name in order:
-            df = getattr(self, name).checkpoint(eager=True)
-            downstream = self.STAGES[self.STAGES.index(name) + 1:]
-            for later in downstream:
+        run = new_run_path(self.inputs.companies.sparkSession, "build")
+        for name in (s for s in self.STAGES if s in stages):
+            getattr(self, name).write.parquet(f"{run}/{name}")
+            for later in self.STAGES[self.STAGES.index(name) + 1:]:
                 self._frames.pop(later, None)
-            self._frames[name] = df
+            self._frames[name] = self.inputs.companies.sparkSession.read.parquet(f"{run}/{name}")
         return self

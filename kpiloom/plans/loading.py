@@ -8,18 +8,18 @@ finds every checksum there, treats the files as duplicates and appends nothing.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiloom.config import DEFAULT
 from kpiloom.operators import changes
+from kpiloom.operators.typed import type_submissions
 from kpiloom.plans.build import Build
-from kpiloom.session import shared_path
 from kpiloom.sources import files as kpi_files
-from kpiloom.sources.tables import read_table
+from kpiloom.sources.storage import exists, job_path, names
+from kpiloom.sources.tables import Inputs, conform, read_table
 
 # Load cut-off of the earlier extract that diff_extracts compares against.
 DIFF_CUTOFF = dt.datetime(2026, 6, 30, 23, 59, 59, 999999)
@@ -30,23 +30,23 @@ LANDED_SCHEMA = (
     "source_extract_date string, file_name string, file_checksum string, extract_date date, "
     "row_number int"
 )
+TYPED_SCHEMA = (
+    "company_code string, period_month string, period_end_date date, currency string, revenue bigint, arr bigint, "
+    "gross_churn_pct double, headcount int, source_extract_date date, file_name string, file_row int, "
+    "loaded_at timestamp_ntz, unconverted_columns array<string>, unconverted_texts array<string>"
+)
 FILES_SCHEMA = "file_name string, received_at timestamp_ntz, file_checksum string, outcome string, batch int"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     """The landing table's rows (empty when nothing has landed yet)."""
     return _read(spark, f"{landing}/rows", LANDED_SCHEMA)
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+    """A stored table with exactly the columns of ``schema``; empty where nothing was stored yet."""
+    empty = spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*empty.columns) if exists(spark, path) else empty
 
 
 def land_batch(spark: SparkSession, delivered: DataFrame, landing: str) -> int:
@@ -88,15 +88,9 @@ def read_rejected(spark: SparkSession, landing: str) -> DataFrame:
     return files.select("file_name", "received_at", "file_checksum", F.col("outcome").alias("reason"))
 
 
-def landing_path(spark: SparkSession, folder: str, name: str) -> str:
-    """Landing location of one source folder under the shared folder."""
-    key = hashlib.sha256(os.path.abspath(folder).encode("utf-8")).hexdigest()[:16]
-    return shared_path(spark, name, key)
-
-
 def land_kpi_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land every distinct valid delivered file once; returns the landed rows."""
-    landing = landing_path(spark, folder, "landing")
+    landing = job_path(spark, "landing", folder)
     land_batch(spark, read_table(spark, folder, "extract_files"), landing)
     return read_landed(spark, landing)
 
@@ -127,3 +121,34 @@ def check_freshness(spark: SparkSession, folder: str) -> DataFrame:
 def restatement_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every superseded version beside the version that replaced it."""
     return changes.restatement_log(Build.from_folder(spark, folder).versions)
+
+
+def typed_submissions(spark: SparkSession, landing: str) -> DataFrame:
+    """The landed rows as typed submissions, those of new landing batches typed first.
+
+    Each landing batch is typed into a folder of its own number, so a batch
+    stopped halfway is written again in the same place and none is added twice.
+    """
+    done = set(names(spark, f"{landing}/typed"))
+    files = _read(spark, f"{landing}/files", FILES_SCHEMA).filter(F.col("outcome") == F.lit("loaded"))
+    for batch in names(spark, f"{landing}/files"):
+        complete = exists(spark, f"{landing}/typed/{batch}/_SUCCESS")
+        if batch.startswith("batch=") and not (batch in done and complete):
+            landed = spark.read.schema(LANDED_SCHEMA).parquet(f"{landing}/rows/{batch}")
+            received = files.filter(F.col("batch") == int(batch.removeprefix("batch="))).select("file_name", "received_at")
+            typed = type_submissions(landed.join(received, "file_name"))
+            typed.write.mode("overwrite").parquet(f"{landing}/typed/{batch}")
+    return _read(spark, f"{landing}/typed", TYPED_SCHEMA)
+
+
+def type_landed_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the delivered files and give their rows as typed submissions."""
+    land_kpi_files(spark, folder)
+    return typed_submissions(spark, job_path(spark, "landing", folder))
+
+
+def build_with_deliveries(spark: SparkSession, folder: str) -> Build:
+    """A build over the submissions table together with the typed rows of delivered files."""
+    inputs = Inputs.from_folder(spark, folder)
+    delivered = conform(type_landed_submissions(spark, folder), "kpi_submissions")
+    return Build(replace(inputs, submissions=inputs.submissions.unionByName(delivered)))

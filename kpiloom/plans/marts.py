@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kpiloom.config import Params
 from kpiloom.functions.columns import count_when
-from kpiloom.operators import cleanse, fact, latest, rollup, spine, versions
+from kpiloom.operators import cleanse, corrections, fact, latest, rollup, spine, versions
 from kpiloom.plans.build import Build
 
 
@@ -216,3 +216,17 @@ def reporting_status_as_of_series(spark: SparkSession, folder: str) -> DataFrame
     b = Build.from_folder(spark, folder)
     dates = as_of_series(dt.date(2024, 10, 11), dt.date(2026, 9, 11))
     return reporting_status_as_of_series_for(b, dates)
+
+
+def override_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviewed metric corrections that change nothing, with the reason."""
+    b = Build.from_folder(spark, folder)
+    return corrections.override_coverage(b.inputs.kpi_overrides, b.staged, b.inputs.companies)
+
+
+def fx_rate_identity_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every expected month, and whether the rate table holds GBP's own rate for it."""
+    b = Build.from_folder(spark, folder)
+    grid = spine.expected_months(b.companies, b.params, keep=["reporting_currency"])
+    target = b.params.target_currency
+    return corrections.fx_rate_identity_gaps(grid, cleanse.rates_with_identity(b.rates, target), target)

@@ -17,9 +17,9 @@ from kpiloom.config import (
 from kpiloom.functions.columns import count_when
 from kpiloom.operators import checks
 from kpiloom.operators.fact import PUBLISHED_FACT_SCHEMA
-from kpiloom.operators.rollup import ROLLUP_COLUMNS, ROLLUP_SCHEMA
+from kpiloom.operators.rollup import ROLLUP_SCHEMA
 from kpiloom.plans.build import Build
-from kpiloom.session import new_run_path
+from kpiloom.sources.storage import Runs, job_path
 
 UNIQUE_KEYS = [
     ("unique_company_id", "companies", ["company_id"]),
@@ -217,7 +217,7 @@ def check_rollup_against_fact_for(b: Build) -> DataFrame:
 def enforce_mart_schema_for(spark: SparkSession, b: Build) -> DataFrame:
     """Columns of the fact and roll-up that differ from their contracted names and types."""
     rows = checks.schema_mismatches(b.fact, PUBLISHED_FACT_SCHEMA, "fact")
-    rows += checks.schema_mismatches(b.rollup.select(*ROLLUP_COLUMNS), ROLLUP_SCHEMA, "rollup")
+    rows += checks.schema_mismatches(b.rollup, ROLLUP_SCHEMA, "rollup")
     return spark.createDataFrame(
         rows, "table_name string, column_name string, expected_type string, actual_type string"
     )
@@ -277,26 +277,25 @@ def quality_report_for(spark: SparkSession, b: Build) -> DataFrame:
     return report.withColumn("outcome", outcome)
 
 
-def publish_marts_for(spark: SparkSession, b: Build) -> DataFrame:
-    """Check, then publish the fact and roll-up to a new run folder unless blocked.
+def publish_marts_for(spark: SparkSession, b: Build, marts: Runs) -> DataFrame:
+    """Check, then publish the fact and roll-up as a new run unless blocked.
 
-    The heavily re-read stages are checkpointed first so the checks read them
-    once each instead of re-running the pipeline. The quality report is written
-    for every run; the marts only when no error check failed and both match
-    their contracted schemas. A published run is never overwritten: each run
-    writes to a fresh folder, and a ``_PUBLISHED`` marker is written last.
+    The stages are written first, so that the checks read only the columns they
+    need. The quality report is written for every run; the marts only when no
+    error check failed and the written stages match their contracted schemas.
+    A published run is never overwritten: the new one becomes current at the
+    end, and ``marts.read("fact")`` finds it from any session.
     """
     b.materialise()
-    run = new_run_path(spark, "marts")
-    report = quality_report_for(spark, b)
-    report.write.mode("errorifexists").parquet(f"{run}/quality_report")
+    run = marts.start()
+    quality_report_for(spark, b).write.parquet(f"{run}/quality_report")
     report = spark.read.parquet(f"{run}/quality_report")
     mismatches = enforce_mart_schema_for(spark, b).count()
     failed = report.filter(F.col("outcome") == F.lit("fail")).count() + (1 if mismatches else 0)
     if failed == 0:
-        b.fact.write.mode("errorifexists").parquet(f"{run}/fact")
-        b.rollup.write.mode("errorifexists").parquet(f"{run}/rollup")
-        spark.createDataFrame([(run,)], "run string").write.mode("errorifexists").json(f"{run}/_PUBLISHED")
+        b.fact.write.parquet(f"{run}/fact")
+        b.rollup.write.parquet(f"{run}/rollup")
+        marts.complete(run)
     publish = spark.createDataFrame(
         [("publish", "error", failed, "published" if failed == 0 else "blocked")],
         "check_name string, severity string, violations bigint, outcome string",
@@ -375,8 +374,8 @@ def check_rollup_against_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enforce_mart_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Fact and roll-up columns that differ from the contracted schemas."""
-    return enforce_mart_schema_for(spark, Build.from_folder(spark, folder))
+    """Columns of the written fact and roll-up that differ from the contracted schemas."""
+    return enforce_mart_schema_for(spark, Build.from_folder(spark, folder).materialise(("fact", "rollup")))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,4 +385,5 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Full build, checks, and publication of the marts unless an error check fails."""
-    return publish_marts_for(spark, Build.from_folder(spark, folder))
+    marts = Runs(spark, job_path(spark, "marts", folder))
+    return publish_marts_for(spark, Build.from_folder(spark, folder), marts)

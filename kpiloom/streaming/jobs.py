@@ -9,7 +9,6 @@ commit markers record which batches were merged.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,30 +16,20 @@ from pyspark.sql import functions as F
 from kpiloom.config import DEFAULT, Params
 from kpiloom.operators import cleanse, fact, latest, spine
 from kpiloom.plans import loading
-from kpiloom.session import shared_path
 from kpiloom.sources import tables
+from kpiloom.sources.storage import exists, is_folder, job_path
 from kpiloom.sources.tables import Inputs
 from kpiloom.streaming.latest import LATEST_VERSION_COLUMNS, LatestVersionStore
-from kpiloom.streaming.tables import BUCKET, KeyedTable, bucket_of, exists
+from kpiloom.streaming.tables import BUCKET, KeyedTable, bucket_of
 
-# Load days merged one by one at the end of history; earlier days are merged as
-# one backfill batch, as when a table is first built.
-RECENT_LOAD_DAYS = 7
 
-
-def _state_root(spark: SparkSession, folder: str, job: str) -> str:
-    key = hashlib.sha256(os.path.abspath(folder).encode("utf-8")).hexdigest()[:16]
-    return shared_path(spark, job, key)
-
-
-def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the table's Parquet files in ``folder`` (new files named ``<table>*.parquet``)."""
-    return (
-        spark.readStream.schema(tables.ddl(table))
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+    """A stream of the table's Parquet files: those in the folder ``<table>.parquet``, or that one file."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    stream = spark.readStream.schema(tables.ddl(table)).option("maxFilesPerTrigger", files_per_batch)
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 def run_until_caught_up(stream: DataFrame, each_batch, checkpoint: str) -> None:
@@ -56,7 +45,7 @@ def run_until_caught_up(stream: DataFrame, each_batch, checkpoint: str) -> None:
 
 def stream_land_kpi_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land delivered files continuously; the landed rows equal a batch landing."""
-    root = _state_root(spark, folder, "stream_landing")
+    root = job_path(spark, "stream_landing", folder)
     landing = f"{root}/landing"
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -68,7 +57,7 @@ def stream_land_kpi_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Latest version per company-month, kept current as submissions stream in."""
-    root = _state_root(spark, folder, "stream_latest")
+    root = job_path(spark, "stream_latest", folder)
     store = LatestVersionStore(spark, f"{root}/store", Inputs.from_folder(spark, folder))
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -78,33 +67,32 @@ def stream_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
     return store.latest().select(*LATEST_VERSION_COLUMNS)
 
 
-def merge_load_days(
-    store: LatestVersionStore, submissions: DataFrame, recent_days: int = RECENT_LOAD_DAYS
-) -> list:
-    """Merge landed rows into the latest-version table by load day, oldest first.
+def merge_load_days(store: LatestVersionStore, submissions: DataFrame) -> list:
+    """Merge the load days that are new or have changed into the latest-version table.
 
-    Days already merged are skipped (their batch is committed). All pending
-    days but the last ``recent_days`` go in one backfill batch, then each
-    remaining day is its own batch. Returns the merged days.
+    A day is recorded with its number of rows and last landing time, so rows
+    that land later on a merged day make it pending again. All pending days are
+    merged in one step; merging a row twice changes nothing. Returns those days.
     """
-    day = F.to_date("loaded_at")
-    days = [r[0] for r in submissions.select(day.alias("d")).distinct().orderBy("d").collect()]
-    pending = [d for d in days if not store.committed(f"day-{d.isoformat()}")]
-    split = max(len(pending) - recent_days, 0)
-    backfill, daily = pending[:split], pending[split:]
-    if backfill:
-        batch = f"upto-{backfill[-1].isoformat()}"
-        store.apply_batch(submissions.filter(day.isin(backfill)), batch)
-        for d in backfill:
-            store.latest_table.mark(f"day-{d.isoformat()}")
-    for d in daily:
-        store.apply_batch(submissions.filter(day == F.lit(d)), f"day-{d.isoformat()}")
+    days = (
+        submissions.groupBy(F.to_date("loaded_at").alias("day"))
+        .agg(F.count("*").alias("n"), F.max("loaded_at").alias("last"))
+        .orderBy("day")
+        .collect()
+    )
+    marks = {r["day"]: f"day-{r['day']}-{r['n']}-{r['last']:%H%M%S%f}" for r in days}
+    pending = [day for day in marks if not store.committed(marks[day])]
+    if pending:
+        batch = hashlib.sha256(",".join(marks[day] for day in pending).encode()).hexdigest()[:16]
+        store.apply_batch(submissions.filter(F.to_date("loaded_at").isin(pending)), f"days-{batch}")
+        for day in pending:
+            store.latest_table.mark(marks[day])
     return pending
 
 
 def incremental_latest_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Latest-version table maintained by merging each load day's rows."""
-    root = _state_root(spark, folder, "incremental_latest")
+    root = job_path(spark, "incremental_latest", folder)
     inputs = Inputs.from_folder(spark, folder)
     store = LatestVersionStore(spark, f"{root}/store", inputs)
     merge_load_days(store, inputs.submissions)
@@ -162,7 +150,7 @@ class FactStore:
 
 def stream_company_month_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The company-month fact kept current as submissions stream in."""
-    root = _state_root(spark, folder, "stream_fact")
+    root = job_path(spark, "stream_fact", folder)
     store = FactStore(spark, f"{root}/store", Inputs.from_folder(spark, folder))
 
     def each(batch: DataFrame, batch_id: int) -> None:

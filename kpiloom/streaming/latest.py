@@ -26,6 +26,7 @@ LATEST_VERSION_COLUMNS = [
 ]
 
 DEFAULT_BUCKETS = 64
+COPIES = "copies"
 _GROUP = ["company_id", "period_month"]
 
 
@@ -52,10 +53,19 @@ class LatestVersionStore:
             self.inputs.kpi_overrides,
             keep_load_time=True,
         )
-        return staged.withColumn(BUCKET, bucket_of("company_id", self.buckets))
+        return self._counted(staged.withColumns({COPIES: F.lit(1), BUCKET: bucket_of("company_id", self.buckets)}), F.sum)
+
+    @staticmethod
+    def _counted(staged: DataFrame, copies) -> DataFrame:
+        """Equal versions as one row with their number, which a repeated alias can make more than one."""
+        keys = [c for c in staged.columns if c not in ("first_loaded_at", COPIES)]
+        return staged.groupBy(*keys).agg(
+            F.min("first_loaded_at").alias("first_loaded_at"), copies(COPIES).cast("int").alias(COPIES)
+        )
 
     def _rank(self, staged: DataFrame) -> DataFrame:
-        ranked = versions.version_submissions(staged.drop(BUCKET), self.companies)
+        each = staged.withColumn(COPIES, F.explode(F.sequence(F.lit(1), COPIES))).drop(COPIES, BUCKET)
+        ranked = versions.version_submissions(each, self.companies)
         return versions.latest_versions(ranked).withColumn(BUCKET, bucket_of("company_id", self.buckets))
 
     def committed(self, batch: str) -> bool:
@@ -78,13 +88,7 @@ class LatestVersionStore:
         try:
             touched_groups = new.select(*_GROUP, BUCKET).distinct()
             buckets = touched_groups.select(BUCKET).distinct()
-            key_cols = [c for c in new.columns if c not in ("first_loaded_at", BUCKET)]
-            merged = (
-                self.staged_table.read_buckets(buckets)
-                .unionByName(new)
-                .groupBy(*key_cols, BUCKET)
-                .agg(F.min("first_loaded_at").alias("first_loaded_at"))
-            )
+            merged = self._counted(self.staged_table.read_buckets(buckets).unionByName(new), F.max)
             self.staged_table.stage(batch, merged)
             stored = self.staged_table.spark.read.schema(self.staged_table.schema).parquet(
                 self.staged_table.pending(batch)
@@ -92,8 +96,8 @@ class LatestVersionStore:
             groups = touched_groups.select(
                 F.col("company_id").alias("_t_id"), F.col("period_month").alias("_t_month")
             )
-            in_touched = F.col("company_id").eqNullSafe(F.col("_t_id")) & (
-                F.col("period_month") == F.col("_t_month")
+            in_touched = F.col("company_id").eqNullSafe(F.col("_t_id")) & F.col("period_month").eqNullSafe(
+                F.col("_t_month")
             )
             relevant = stored.join(groups, in_touched, "left_semi")
             reranked = self._rank(relevant)

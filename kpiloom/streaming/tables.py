@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from kpiloom.sources.storage import exists, touch
+
 BUCKET = "bucket"
 
 
@@ -23,23 +25,6 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    fs, hpath = _fs(spark, path)
-    fs.create(hpath, True).close()
-
-
 class KeyedTable:
     """A bucketed Parquet table with batch-level commit markers."""
 
@@ -93,8 +78,9 @@ class KeyedTable:
         if self.committed(batch):
             return
         staged = self.spark.read.schema(self.schema).parquet(self.pending(batch))
+        # A bucket's months go to several writers, as all unresolved rows share one bucket.
         (
-            staged.repartition(BUCKET)
+            staged.repartition(BUCKET, F.pmod(F.xxhash64("period_month"), F.lit(8)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fixtures import COMPANIES, D, PARAMS, RATES, SUBMISSIONS, inputs, sub, T
 from kpiloom.plans import quality
 from kpiloom.plans.build import Build
+from kpiloom.sources.storage import Runs
 
 
 @pytest.fixture(scope="module")
@@ -89,13 +90,16 @@ def test_schema_enforced(spark, build):
     assert quality.enforce_mart_schema_for(spark, build).count() == 0
 
 
-def test_quality_report_and_publish(spark, build):
+def test_quality_report_and_publish(spark, build, tmp_path):
     report = {r["check_name"]: r for r in quality.quality_report_for(spark, build).collect()}
     assert len(report) == 28
     assert report["check_duplicate_overrides"]["outcome"] == "fail"
     assert report["check_code_format"]["outcome"] == "warn"
-    out = {r["check_name"]: r for r in quality.publish_marts_for(spark, Build(build.inputs, PARAMS)).collect()}
+    marts = Runs(spark, str(tmp_path))
+    out = {r["check_name"]: r for r in quality.publish_marts_for(spark, Build(build.inputs, PARAMS), marts).collect()}
     assert out["publish"]["outcome"] == "blocked"
+    with pytest.raises(FileNotFoundError):
+        marts.read("fact")
     assert out["publish"]["violations"] == sum(1 for r in report.values() if r["outcome"] == "fail")
 
 

@@ -40,8 +40,9 @@ def folder_with(tmp_path, parts):
     write(folder, "kpi_overrides", "kpi_overrides", fixtures.OVERRIDES)
     write(folder, "fx_rates", "fx_rates", fixtures.RATES)
     write(folder, "fx_overrides", "fx_overrides", fixtures.FX_OVERRIDES)
+    (folder / "kpi_submissions.parquet").mkdir()
     for i, rows in enumerate(parts):
-        write(folder, "kpi_submissions" if i == 0 else f"kpi_submissions-{i}", "kpi_submissions", rows)
+        write(folder / "kpi_submissions.parquet", f"part-{i}", "kpi_submissions", rows)
     return str(folder)
 
 
@@ -67,7 +68,7 @@ def test_stream_latest_versions_survives_restart(spark, tmp_path):
     folder = folder_with(tmp_path, parts)
     seen = parts[0] + parts[1]
     assert same(jobs.stream_latest_versions(spark, folder), batch_latest(spark, folder, seen)[1])
-    write(tmp_path / "tables", "kpi_submissions-2", "kpi_submissions", late_first[16:] + late_first[:3])
+    write(tmp_path / "tables/kpi_submissions.parquet", "part-2", "kpi_submissions", late_first[16:] + late_first[:3])
     out = jobs.stream_latest_versions(spark, folder)
     assert same(out, batch_latest(spark, folder, SUBMISSIONS)[1])
     assert same(jobs.stream_latest_versions(spark, folder), out)
@@ -80,6 +81,17 @@ def test_incremental_merge_is_idempotent(spark, tmp_path):
     assert same(jobs.incremental_latest_merge(spark, folder), first)
 
 
+def test_rows_landing_later_on_a_merged_day_are_merged(spark, tmp_path):
+    folder = folder_with(tmp_path, [SUBMISSIONS])
+    jobs.incremental_latest_merge(spark, folder)
+    later = fixtures.sub("ABC00001", "2025-04", None, "GBP", 7, 7, 1.0, 7, fixtures.D(2025, 6, 2), fixtures.T(2025, 6, 1, 17))
+    no_month = fixtures.sub("ABC00001", None, None, "GBP", 8, 8, 1.0, 8, fixtures.D(2025, 6, 2), fixtures.T(2025, 6, 1, 17))
+    write(tmp_path / "tables/kpi_submissions.parquet", "part-1", "kpi_submissions", [later, no_month])
+    merged = jobs.incremental_latest_merge(spark, folder)
+    assert same(merged, batch_latest(spark, folder, [*SUBMISSIONS, later, no_month])[1])
+    assert {7, 8} <= {r["revenue"] for r in merged.collect()}
+
+
 def test_stream_fact_equals_rebuild(spark, tmp_path):
     parts = [SUBMISSIONS[:6], SUBMISSIONS[6:14], SUBMISSIONS[14:]]
     folder = folder_with(tmp_path, parts)

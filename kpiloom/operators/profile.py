@@ -148,26 +148,36 @@ def duplicate_rows(submissions: DataFrame) -> DataFrame:
 
 
 def version_deltas(submissions: DataFrame) -> DataFrame:
-    """All versions of resubmitted raw code-months with the revenue change from the previous one."""
-    rows = distinct_rows(submissions)
-    group = ["company_code", "period_month"]
-    ordered = Window.partitionBy(*group).orderBy(
-        *[
-            F.col(c).asc_nulls_last()
-            for c in (
-                "source_extract_date", "revenue", "arr", "gross_churn_pct", "headcount",
-                "currency", "period_end_date",
-            )
-        ]
-    )
-    rows = rows.withColumns(
+    """All versions of resubmitted raw code-months with the revenue change from the previous one.
+
+    Rows are ordered within their receipt day, and the first of a day looks
+    back to the last of the day before, so the many rows without a code never
+    meet in one window. Keys are structs, in which nulls compare equal.
+    """
+    values = ["revenue", "arr", "gross_churn_pct", "headcount", "currency", "period_end_date"]
+    rows = distinct_rows(submissions).withColumns(
         {
-            "_versions": F.count(F.lit(1)).over(Window.partitionBy(*group)),
-            "prev_revenue": F.lag("revenue").over(ordered),
+            "_group": F.struct("company_code", "period_month"),
+            "_day": F.struct("company_code", "period_month", "source_extract_date"),
         }
     )
+    within_day = Window.partitionBy("_day").orderBy(*(F.col(c).asc_nulls_last() for c in values))
+    nulls_last = F.struct(*(part for c in values for part in (F.col(c).isNull().alias(f"{c}_null"), F.col(c))))
+    days = rows.groupBy("_group", "_day").agg(F.count("*").alias("_n"), F.max_by("revenue", nulls_last).alias("_last"))
+    by_day = Window.partitionBy("_group").orderBy(F.col("_day.source_extract_date").asc_nulls_last())
+    days = days.select(
+        "_day",
+        F.lag("_last").over(by_day).alias("_day_before"),
+        F.sum("_n").over(Window.partitionBy("_group")).alias("_versions"),
+    )
+    rows = rows.withColumns(
+        {"_place": F.row_number().over(within_day), "_before": F.lag("revenue").over(within_day)}
+    ).join(days.filter(F.col("_versions") >= 2), "_day")
+    rows = rows.withColumn(
+        "prev_revenue", F.when(F.col("_place") == 1, F.col("_day_before")).otherwise(F.col("_before"))
+    )
     change = F.col("revenue") - F.col("prev_revenue")
-    return rows.filter(F.col("_versions") >= 2).select(
+    return rows.select(
         "company_code",
         "period_month",
         "source_extract_date",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +88,52 @@ def test_value_rules(build):
     assert out["exit_date_iff_exited"] == 0
 
 
+def planted(build, **frames):
+    """The build with some of its stages replaced by defective ones."""
+    b = Build(build.inputs, PARAMS)
+    b._frames.update(frames)
+    return b
+
+
+def test_planted_values_and_references_are_found(build):
+    wrong = build.companies.withColumn("status", F.when(F.col("company_id") == "PC-1", "Sold").otherwise(F.col("status")))
+    staged = build.staged.withColumn("company_id", F.when(F.col("company_id") == "PC-3", "PC-99").otherwise(F.col("company_id")))
+    found = quality.check_accepted_values_for(planted(build, companies=wrong)).collect()
+    assert [(r["check_name"], r["rows"]) for r in found if r["check_name"] == "accepted_company_status"] == [("accepted_company_status", 1)]
+    assert "PC-99" in {r["company_id"] for r in quality.check_company_references_for(planted(build, staged=staged)).collect()}
+
+
+def test_planted_gaps_and_sums_are_found(build):
+    here = (F.col("company_id") == "PC-1") & (F.col("period_month") == D(2025, 4, 1))
+    missing = quality.check_spine_covered_for(planted(build, fact=build.fact.filter(~here))).collect()
+    assert [(r["company_id"], r["period_month"]) for r in missing] == [("PC-1", D(2025, 4, 1))]
+    empty = build.fact.withColumn("arr_gbp", F.when(~here, F.col("arr_gbp")))
+    unmatched = quality.check_values_match_status_for(planted(build, fact=empty)).collect()
+    assert [(r["company_id"], r["period_month"]) for r in unmatched] == [("PC-1", D(2025, 4, 1))]
+    fund = (F.col("node_name") == "Fund One") & (F.col("period_month") == D(2025, 4, 1))
+    off = build.rollup.withColumn("arr_gbp", F.when(fund, F.col("arr_gbp") + 1000).otherwise(F.col("arr_gbp")))
+    assert [r["period_month"] for r in quality.check_rollup_reconciles_for(planted(build, rollup=off)).collect()] == [D(2025, 4, 1)]
+    issues = quality.check_rollup_against_fact_for(planted(build, rollup=off)).collect()
+    assert [(r["node_name"], r["issue"]) for r in issues] == [("Fund One", "arr_sum")]
+
+
+def test_planted_columns_are_found(spark, build):
+    changed = build.rollup.drop("arr_gbp").withColumn("extra", F.lit(1))
+    found = quality.enforce_mart_schema_for(spark, planted(build, rollup=changed)).collect()
+    assert {tuple(r) for r in found} == {("rollup", "arr_gbp", "double", None), ("rollup", "extra", None, "int")}
+
+
+def test_a_clean_build_is_published_and_found_again(spark, tmp_path):
+    clean = [sub("ABC00001", "2025-02", D(2025, 2, 28), "GBP", 5, 60, 1.0, 5, D(2025, 3, 8), T(2025, 3, 8))]
+    source = inputs(spark, submissions=clean, companies=COMPANIES[:1], rates=[("2025-02", "EUR", "GBP", 0.5, "f")])
+    source = replace(source, kpi_overrides=source.kpi_overrides.limit(0), fx_overrides=source.fx_overrides.limit(0))
+    marts = Runs(spark, str(tmp_path))
+    for _ in range(2):
+        out = {r["check_name"]: r for r in quality.publish_marts_for(spark, Build(source, PARAMS), marts).collect()}
+        assert (out["publish"]["outcome"], out["publish"]["violations"]) == ("published", 0)
+        assert Runs(spark, str(tmp_path)).read("fact").filter("arr_gbp = 60").count() == 1
+
+
 def test_schema_enforced(spark, build):
     assert quality.enforce_mart_schema_for(spark, build).count() == 0
 

@@ -8,9 +8,11 @@ import pytest
 
 from fixtures import COMPANIES, D, PARAMS, RATES, T, inputs, sub
 from kpiloom.operators import changes, cleanse, profile, spine
+from kpiloom.operators.bridge import arr_bridge
 from kpiloom.operators.corrections import fx_rate_identity_gaps, override_coverage
 from kpiloom.operators.typed import type_submissions
 from kpiloom.plans.build import Build
+from kpiloom.plans.comparisons import correction_impact_for, diff_facts
 from kpiloom.sources.tables import SOURCE_COLUMNS
 
 
@@ -188,6 +190,48 @@ def test_weighted_churn_revenue_per_head_and_like_for_like_growth(build):
     assert portfolio["arr_growth_mom_lfl_pct"] == pytest.approx(2600 / 2500 - 1)
 
 
+# --- comparisons
+
+
+def fact_rows(spark, given):
+    """Fact-like rows of one made-up fund: company, month, currency, local ARR, rate, status."""
+    full = [(c, "F", D(2025, m, 1), ccy, arr, rate, None if arr is None else arr * rate, s) for c, m, ccy, arr, rate, s in given]
+    return spark.createDataFrame(full, "company_id string, fund string, period_month date, currency string, arr_local double, "
+                                       "fx_rate double, arr_gbp double, reporting_status string")
+
+
+def test_each_company_moves_arr_for_one_reason(spark):
+    fact = fact_rows(spark, [
+        ("grows", 1, "EUR", 100.0, 0.5, "reported"), ("grows", 2, "EUR", 120.0, 0.6, "reported"),
+        ("joins", 2, "GBP", 7.0, 1.0, "reported"),
+        ("leaves", 1, "GBP", 11.0, 1.0, "reported"),
+        ("ends", 1, "GBP", 13.0, 1.0, "reported"), ("ends", 2, "GBP", None, 1.0, "not_expected"),
+        ("silent", 1, "GBP", 17.0, 1.0, "reported"), ("silent", 2, "GBP", None, 1.0, "missing"),
+        ("switches", 1, "EUR", 10.0, 0.5, "reported"), ("switches", 2, "GBP", 6.0, 1.0, "reported"),
+    ])
+    got = {r["node_type"]: tuple(r)[3:] for r in arr_bridge(fact).collect()}
+    expected = (50 + 11 + 13 + 17 + 5, 7, -24, -17, 100 * 0.1, (72 - 50 - 10) + 1, 72 + 7 + 6)
+    assert got["fund"] == pytest.approx(expected) and got["portfolio"] == pytest.approx(expected)
+    assert arr_bridge(fact).count() == 2
+
+
+def test_builds_are_compared_row_by_row(build):
+    old = build(row(month="2025-04", end=None, received=D(2025, 5, 8)))
+    new = build(row(month="2025-04", end=None, received=D(2025, 5, 8)), row(month="2025-04", end=None, arr=1300, received=D(2025, 5, 9)))
+    (changed,) = diff_facts(old.fact, new.fact).collect()
+    assert (changed["company_id"], changed["change"], changed["old_arr_gbp"], changed["new_arr_gbp"]) == ("PC-1", "changed", 1200, 1300)
+    assert changed["changed_columns"] == ["source_extract_date", "arr_local", "arr_gbp"]
+    assert {r["change"] for r in diff_facts(old.fact.limit(0), new.fact).collect()} == {"added"}
+
+
+def test_what_the_correction_tables_change(build):
+    b = build(row("OLD00004", "2025-02", received=D(2025, 3, 8), arr=500), row(received=D(2025, 3, 8)))
+    got = {(r["left_out"], r["period_month"].month): r for r in correction_impact_for(b).collect()}
+    assert got["code_aliases", 2]["arr_gbp"] == 2100 and got["code_aliases", 2]["arr_gbp_without"] == 1600
+    assert got["kpi_overrides", 2]["arr_gbp_without"] == 1700
+    assert got["fx_overrides", 2]["arr_gbp_without"] == 2100
+
+
 # --- corrections and landed text
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from kpiloom.llm.jobs import table, training_labels
 from kpiloom.llm.mixing import mixed_documents
 from kpiloom.llm.pii import redact
-from kpiloom.llm.sentencepieces import decode, encode, read_model
+from kpiloom.llm.sentencepieces import encode, read_model
 from kpiloom.llm.simhash import keep_one_per_group
 from kpiloom.llm.toxicity import remove_toxic
 from kpiloom.session import new_run_path
@@ -48,7 +48,6 @@ def as_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     ``mixture_file`` and ``mixture_row`` say where the document stood in the
     files of the mixture; sorting by both restores its order.
     """
-    model = read_model(spark)
     placed = docs.select(
         "doc_id",
         "source",
@@ -56,13 +55,8 @@ def as_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
         F.col("_metadata.file_name").alias("mixture_file"),
         F.col("_metadata.row_index").alias("mixture_row"),
     )
-    return encode(placed, model).select(
-        "row.doc_id",
-        "row.source",
-        "row.mixture_file",
-        "row.mixture_row",
-        "ids",
-        decode("ids", model).eqNullSafe(F.col("row.text")).alias("restored"),
+    return encode(placed, read_model(spark)).select(
+        "row.doc_id", "row.source", "row.mixture_file", "row.mixture_row", "ids", "restored"
     )
 
 

@@ -13,7 +13,7 @@ from kpiloom.llm.mixing import mix
 from kpiloom.llm.packing import pack, read_ranks
 from kpiloom.llm.pii import find_pii, fit_pii
 from kpiloom.llm.quality_rules import ledger, mask, passes
-from kpiloom.llm.sentencepieces import decode, encode, read_model
+from kpiloom.llm.sentencepieces import encode, read_model
 from kpiloom.llm.simhash import simhash_groups
 from kpiloom.llm.suffixes import remove_repeats
 from kpiloom.llm.toxicity import fit_toxicity
@@ -85,8 +85,7 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's piece ids, and whether decoding them gives back its text."""
     model = read_model(spark)
     encoded = encode(table(spark, folder, "documents").select("doc_id", "text"), model)
-    restored = decode("ids", model).eqNullSafe(F.col("row.text"))
-    return encoded.select("row.doc_id", F.size("ids").alias("n_pieces"), "ids", restored.alias("restored"))
+    return encoded.select("row.doc_id", F.size("ids").alias("n_pieces"), "ids", "restored")
 
 
 def packed_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -149,17 +149,25 @@ def codec(model: bytes) -> Codec:
 
 
 def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
-    """``row`` (all columns of ``docs``) and ``ids``, the piece ids of ``text``.
+    """``row`` (all columns of ``docs``), ``ids``, the piece ids of ``text``, and ``restored``.
+
+    ``restored`` says whether decoding the ids gives the text back.
 
     Ids are those of the SentencePiece library, but for a literal U+2581, which
     it would turn into a space. Null texts have null ids, empty ones none.
     Texts over ``chunk_chars`` characters are spread over tasks by chunks.
     """
 
-    @F.pandas_udf("array<int>")
-    def whole(texts: pd.Series) -> pd.Series:
+    def checked(ids: list[np.ndarray | None], texts: pd.Series) -> pd.DataFrame:
+        """The ids with whether they decode to the text, found here, where both are at hand."""
+        c = codec(model)
+        restored = [i is None or c.text(i.tolist()) == t for i, t in zip(ids, texts)]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": restored})
+
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def whole(texts: pd.Series) -> pd.DataFrame:
         c = codec(model)
-        return pd.Series([None if t is None else c.pieces(c.prefix + t if t else "") for t in texts], dtype=object)
+        return checked([None if t is None else c.pieces(c.prefix + t if t else "") for t in texts], texts)
 
     @F.pandas_udf("array<struct<text:string,cut:int,enter:array<int>,leave:array<int>>>")
     def chunks(texts: pd.Series) -> pd.Series:
@@ -180,14 +188,14 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> Dat
         c = codec(model)
         return pd.Series([c.transfer(p.text, list(p.enter), list(p.leave), p.cut) for p in parts.itertuples()], dtype=object)
 
-    @F.pandas_udf("array<int>")
-    def path(documents: pd.Series) -> pd.Series:
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def path(documents: pd.Series, texts: pd.Series) -> pd.DataFrame:
         c = codec(model)
-        return pd.Series([c.combine([list(m["entries"]) for m in d]) for d in documents], dtype=object)
+        return checked([c.combine([list(m["entries"]) for m in d]) for d in documents], texts)
 
     long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
     row = F.struct("*").alias("row")
-    short = docs.where(~long).select(row, whole("text").alias("ids"))
+    short = docs.where(~long).select(row, whole("text").alias("e")).select("row", "e.*")
     giant = docs.where(long).select(F.monotonically_increasing_id().alias("key"), row)
     parts = (
         giant.select("key", F.posexplode(chunks("row.text")).alias("number", "part"))
@@ -195,7 +203,8 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> Dat
         .select("key", F.struct("number", matrix("part").alias("entries")).alias("chunk"))
     )
     encoded = parts.groupBy("key").agg(F.array_sort(F.collect_list("chunk")).alias("chunks"))
-    return short.unionByName(giant.join(encoded, "key").select("row", path("chunks").alias("ids")))
+    joined = giant.join(encoded, "key").select("row", path("chunks", "row.text").alias("e"))
+    return short.unionByName(joined.select("row", "e.*"))
 
 
 def decode(ids: str, model: bytes) -> Column:

@@ -87,11 +87,13 @@ def test_pieces_are_the_librarys_and_restore_the_text(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 as ids", "2 as key")
     model = read_model(spark)
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    rows = encode(docs, model, chunk_chars=700).select("row.doc_id", "ids", decode("ids", model).alias("back")).collect()
+    rows = encode(docs, model, chunk_chars=700).select(
+        "row.doc_id", "ids", "restored", decode("ids", model).alias("back")
+    ).collect()
     assert len(rows) == len(texts)
     for r in rows:
         text = texts[r.doc_id]
-        assert r.back == text
+        assert r.back == text and r.restored
         if text is not None and "▁" not in text:
             assert r.ids == library.encode(text)
 

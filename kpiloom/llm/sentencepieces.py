@@ -21,13 +21,17 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
+from pyarrow import compute
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE_MARK = "▁"
 CHUNK_CHARS = 32_768
 PHRASE_CHARS = 300
+BATCH_ROWS = 500  # how many texts' ids a task hands over at once
 
 
 def default_model() -> str:
@@ -158,16 +162,17 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> Dat
     Texts over ``chunk_chars`` characters are spread over tasks by chunks.
     """
 
-    def checked(ids: list[np.ndarray | None], texts: pd.Series) -> pd.DataFrame:
-        """The ids with whether they decode to the text, found here, where both are at hand."""
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         c = codec(model)
-        restored = [i is None or c.text(i.tolist()) == t for i, t in zip(ids, texts)]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": restored})
-
-    @F.pandas_udf("ids array<int>, restored boolean")
-    def whole(texts: pd.Series) -> pd.DataFrame:
-        c = codec(model)
-        return checked([None if t is None else c.pieces(c.prefix + t if t else "") for t in texts], texts)
+        for batch in batches:
+            for start in range(0, len(batch), BATCH_ROWS):
+                rows = batch.column("row").slice(start, BATCH_ROWS)
+                texts = compute.struct_field(rows, "text").to_pylist()
+                ids = [None if t is None else c.pieces(c.prefix + t if t else "") for t in texts]
+                restored = [i is None or c.text(i.tolist()) == t for i, t in zip(ids, texts)]
+                yield pa.RecordBatch.from_arrays(
+                    [rows, pa.array(ids, pa.list_(pa.int32())), pa.array(restored)], ["row", "ids", "restored"]
+                )
 
     @F.pandas_udf("array<struct<text:string,cut:int,enter:array<int>,leave:array<int>>>")
     def chunks(texts: pd.Series) -> pd.Series:
@@ -191,11 +196,14 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> Dat
     @F.pandas_udf("ids array<int>, restored boolean")
     def path(documents: pd.Series, texts: pd.Series) -> pd.DataFrame:
         c = codec(model)
-        return checked([c.combine([list(m["entries"]) for m in d]) for d in documents], texts)
+        ids = [c.combine([list(m["entries"]) for m in d]) for d in documents]
+        restored = [c.text(i.tolist()) == t for i, t in zip(ids, texts)]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": restored})
 
     long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
     row = F.struct("*").alias("row")
-    short = docs.where(~long).select(row, whole("text").alias("e")).select("row", "e.*")
+    short = docs.where(~long).select(row)
+    short = short.mapInArrow(whole, short.schema.add("ids", ArrayType(IntegerType())).add("restored", BooleanType()))
     giant = docs.where(long).select(F.monotonically_increasing_id().alias("key"), row)
     parts = (
         giant.select("key", F.posexplode(chunks("row.text")).alias("number", "part"))

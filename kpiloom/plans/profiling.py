@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kpiloom.operators import profile
+from kpiloom.operators import profile, proposals
 from kpiloom.plans.build import Build
 
 # Profiling thresholds: a rate move or headcount move worth a look, the churn
@@ -117,3 +117,9 @@ def out_of_lifetime(spark: SparkSession, folder: str) -> DataFrame:
 def alias_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Raw codes whose reviewed alias ranges overlap."""
     return profile.alias_overlaps(_b(spark, folder).inputs.code_aliases)
+
+
+def propose_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Every code that resolves to no company, with the companies it may belong to."""
+    b = _b(spark, folder)
+    return proposals.propose_aliases(b.staged, b.companies, b.inputs.code_aliases)

@@ -10,6 +10,7 @@ from fixtures import COMPANIES, D, PARAMS, RATES, T, inputs, sub
 from kpiloom.operators import changes, cleanse, profile, spine
 from kpiloom.operators.bridge import arr_bridge
 from kpiloom.operators.corrections import fx_rate_identity_gaps, override_coverage
+from kpiloom.operators.proposals import propose_aliases
 from kpiloom.operators.typed import type_submissions
 from kpiloom.plans.build import Build
 from kpiloom.plans.comparisons import correction_impact_for, diff_facts
@@ -53,6 +54,14 @@ def test_codes_match_no_master_code_as_typed(build):
     assert rows(profile.orphan_codes(b.inputs.submissions, b.inputs.companies)) == [("abc00001", 2, 2)]
 
 
+def test_unresolved_codes_get_candidates(build):
+    b = build(row("ABC0001"), row("ABC00010", "2025-03"), row("BAC00001"), row("ABC00009"), row("OLD00004", "2025-05"), row("QQQ"), row())
+    assert rows(propose_aliases(b.staged, b.companies, b.inputs.code_aliases), "company_code", "company_id", "how", "rows", "free_months") == [
+        ("ABC00009", "PC-1", "near_code", 1, 0), ("ABC0001", "PC-1", "near_code", 1, 0), ("ABC00010", "PC-1", "near_code", 1, 1),
+        ("BAC00001", "PC-1", "near_code", 1, 0), ("OLD00004", "PC-4", "out_of_dates", 1, 1), ("QQQ", None, "none", 1, None),
+    ]
+
+
 # --- rates
 
 

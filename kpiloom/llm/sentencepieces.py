@@ -25,7 +25,7 @@ import pyarrow as pa
 import sentencepiece
 from pyarrow import compute
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE_MARK = "▁"
@@ -203,7 +203,8 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> Dat
     long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
     row = F.struct("*").alias("row")
     short = docs.where(~long).select(row)
-    short = short.mapInArrow(whole, short.schema.add("ids", ArrayType(IntegerType())).add("restored", BooleanType()))
+    added = [StructField("ids", ArrayType(IntegerType())), StructField("restored", BooleanType())]
+    short = short.mapInArrow(whole, StructType([*short.schema, *added]))
     giant = docs.where(long).select(F.monotonically_increasing_id().alias("key"), row)
     parts = (
         giant.select("key", F.posexplode(chunks("row.text")).alias("number", "part"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -124,6 +125,29 @@ def by_kind(span: tuple[str, int, int]) -> tuple[int, int]:
     return KINDS.index(span[0]), span[1]
 
 
+class Taken:
+    """Stretches of a text that are taken, joined where they overlap."""
+
+    def __init__(self, spans: list[tuple[int, int]]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted(spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def take(self, start: int, end: int) -> bool:
+        """Takes a stretch if all of it is free."""
+        i = bisect_left(self.starts, end)
+        if i and self.ends[i - 1] > start:
+            return False
+        self.starts.insert(i, start)
+        self.ends.insert(i, end)
+        return True
+
+
 @dataclass
 class PiiModel:
     """Scores proposed spans; a kind without a threshold accepts none of them."""
@@ -134,21 +158,13 @@ class PiiModel:
     def spans(self, texts: list[str]) -> list[tuple[list, list]]:
         """Per text its strict spans and all accepted ones, each by kind and start."""
         strict = [strict_spans(t)[0] for t in texts]
-        proposed = []
-        for i, text in enumerate(texts):
-            if self.thresholds:
-                taken = [(s, e) for _, s, e in strict[i]]
-                proposed += [
-                    (i, *p) for p in proposals(text)
-                    if p[0] in self.thresholds and not any(p[1] < e and s < p[2] for s, e in taken)
-                ]
+        proposed = [(i, *p) for i, t in enumerate(texts) if self.thresholds for p in proposals(t) if p[0] in self.thresholds]
         accepted = [list(s) for s in strict]
         if proposed:
             scores = self.trees.predict(np.array([span_features(texts[i], *p) for i, *p in proposed]))
-            chosen: dict[int, list] = {}
+            taken = {i: Taken([s[1:] for s in strict[i]]) for i in {p[0] for p in proposed}}
             for score, (i, kind, start, end) in sorted(zip(scores, proposed), key=lambda c: (-c[0], c[1])):
-                if score >= self.thresholds[kind] and not any(start < e and s < end for s, e in chosen.get(i, [])):
-                    chosen.setdefault(i, []).append((start, end))
+                if score >= self.thresholds[kind] and taken[i].take(start, end):
                     accepted[i].append((kind, start, end))
         return [(sorted(s, key=by_kind), sorted(a, key=by_kind)) for s, a in zip(strict, accepted)]
 

@@ -110,3 +110,19 @@ class Inputs:
             kpi_overrides=read("kpi_overrides"),
             fx_overrides=read("fx_overrides"),
         )
+
+    @classmethod
+    def from_extracts(cls, spark: SparkSession, folder: str, submissions: DataFrame) -> "Inputs":
+        """The master, rates and reviewed corrections as CSV files named ``<table>.csv``, beside typed submissions."""
+        def read(name: str) -> DataFrame:
+            return read_extract(spark, f"{folder.rstrip('/')}/{name}.csv", name)
+
+        return cls(
+            companies=read("portfolio_companies"),
+            submissions=submissions,
+            rates=read("fx_rates"),
+            code_aliases=read("code_aliases"),
+            currency_aliases=read("currency_aliases"),
+            kpi_overrides=read("kpi_overrides"),
+            fx_overrides=read("fx_overrides"),
+        )

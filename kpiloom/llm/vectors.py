@@ -1,12 +1,10 @@
-"""Near-duplicate embeddings found over a pruned neighbour graph.
-
-Equal vectors become one class. The classes are dealt into overlapping shards,
-each to its nearest pivots. Every shard links its vectors to near and to a few
-random ones and prunes links that lead the same way as a shorter one; the lists
-of all shards are then united. To find what lies within the threshold of a
-vector, a search walks from a shard's medoid towards it and spreads out from
-there as long as it meets vectors in range, whose cosine is then verified in
-double precision.
+"""Near-duplicate embeddings found by comparing every pair of distinct vectors.
+
+Equal vectors become one class. The classes are dealt into blocks by a hash, so
+that a large group spreads evenly, and every pair of blocks is one piece of
+work. It compares its vectors by matrix products in single precision; cosines
+too near the threshold for that are computed again in double precision. No link
+is lost, at the price of work that grows with the square of the distinct vectors.
 """
 
 from __future__ import annotations
@@ -19,10 +17,9 @@ from kpiloom.llm.components import connected_components
 from kpiloom.llm.sampling import bounded_sample
 from kpiloom.session import shared_root
 
-NEAR, RANDOM, SPREAD = 32, 8, 1.2  # candidates for a vector's links, and how much longer a detour may be
-BEAM = 16
-BLOCK = 128
-SLACK = 0.02
+TILE = 256
+SHARD_VALUES = 1 << 22  # vector components in a block at most
+LEAST_BLOCKS, LEAST_ROWS = 8, 500  # smaller tables still make work for several tasks
 
 
 def unit_rows(vectors: pd.Series) -> np.ndarray:
@@ -30,117 +27,54 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def pruned_neighbours(x: np.ndarray, seed: int) -> list[np.ndarray]:
-    """For each row of ``x`` the rows it links to: each is nearer to it than any nearer link is, up to ``SPREAD``."""
-    n, result = len(x), []
-    random = np.random.default_rng(seed)
-    near = min(NEAR, n - 1)
-    for start in range(0, n, BLOCK):
-        block = x[start : start + BLOCK]
-        here = np.arange(start, start + len(block))
-        similar = block @ x.T
-        similar[np.arange(len(block)), here] = -2
-        found = np.argpartition(-similar, near - 1, axis=1)[:, :near] if near else np.zeros((len(block), 0), int)
-        found = np.hstack([found, random.integers(0, n, (len(block), RANDOM))])
-        away = 1 - np.take_along_axis(similar, found, 1)
-        order = np.argsort(away, axis=1, kind="stable")
-        found, away = np.take_along_axis(found, order, 1), np.take_along_axis(away, order, 1)
-        points = x[found]
-        between = 1 - points @ points.transpose(0, 2, 1)
-        kept = found != here[:, None]
-        for j in range(found.shape[1]):
-            hidden = kept[:, j, None] & (SPREAD * between[:, j] <= away)
-            hidden[:, : j + 1] = False
-            kept &= ~hidden
-        result += [np.unique(row[keep]) for row, keep in zip(found, kept)]
+def reaches(x: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether the cosine of rows ``a`` and ``b`` of ``x`` is at least ``threshold``, in double precision."""
+    result = np.empty(len(a), bool)
+    step = max(1, SHARD_VALUES // x.shape[1])
+    for i in range(0, len(a), step):
+        result[i : i + step] = np.einsum("pd,pd->p", x[a[i : i + step]], x[b[i : i + step]]) >= threshold
     return result
 
 
-def in_range(x: np.ndarray, links: np.ndarray, queries: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query row, other row) with a cosine of at least ``threshold`` that a graph search finds.
-
-    ``links`` has a row of neighbours per vector, padded with the vector itself.
-    The walk follows them as they point; spreading out also goes back along
-    them, so that no vector is out of reach for want of a link to it.
-    """
-    medoid = int(np.argmax(x @ x.sum(0)))
-    n = len(x)
-    there = np.repeat(np.arange(n), links.shape[1]) * n + links.ravel()
-    back = links.ravel() * n + np.repeat(np.arange(n), links.shape[1])
-    tail, head = np.divmod(np.unique(np.concatenate([there, back])), n)
-    first = np.searchsorted(tail, np.arange(n + 1))
-    pairs = []
-    for start in range(0, len(queries), BLOCK):
-        q = queries[start : start + BLOCK]
-        rows = np.arange(len(q))
-        seen = np.zeros((len(q), len(x)), bool)
-        # Walk: expand the best vector not yet expanded until the beam holds none.
-        beam = np.full((len(q), BEAM), medoid)
-        score = np.full((len(q), BEAM), -np.inf)
-        score[:, 0] = x[q] @ x[medoid]
-        seen[:, medoid] = True
-        done = np.isinf(score)
-        while not done.all():
-            best = np.where(done, -np.inf, score).argmax(1)
-            active = ~done.all(1)
-            done[rows, best] = True
-            near = links[beam[rows, best]]
-            fresh = ~seen[rows[:, None], near] & active[:, None]
-            fresh[:, 1:] &= near[:, 1:] != near[:, :-1]
-            seen[rows[:, None], near] |= active[:, None]
-            gained = np.where(fresh, np.einsum("qrd,qd->qr", x[near], x[q]), -np.inf)
-            beam, score = np.hstack([beam, near]), np.hstack([score, gained])
-            done = np.hstack([done, np.isinf(gained)])
-            top = np.argsort(-score, axis=1, kind="stable")[:, :BEAM]
-            beam, score, done = (np.take_along_axis(a, top, 1) for a in (beam, score, done))
-        # Spread: follow the links of everything in range, the query's own place included.
-        seen[:] = False
-        seen[rows, q] = True
-        i, k = np.nonzero(score >= threshold - SLACK)
-        at, node = np.concatenate([rows, i]), np.concatenate([q, beam[i, k]])
-        seen[at, node] = True
-        while len(at):
-            width = first[node + 1] - first[node]
-            place = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width - first[node], width)
-            i, other = np.divmod(np.unique(np.repeat(at, width) * n + head[place]), n)
-            new = ~seen[i, other]
-            i, other = i[new], other[new]
-            close = np.einsum("pd,pd->p", x[q[i]], x[other]) >= threshold - SLACK
-            at, node = i[close], other[close]
-            seen[at, node] = True
-        i, other = np.nonzero(seen)
-        verified = (np.einsum("pd,pd->p", x[q[i]], x[other]) >= threshold) & (q[i] != other)
-        pairs.append((q[i[verified]], other[verified]))
-    if not pairs:
-        return np.zeros(0, int), np.zeros(0, int)
-    return tuple(np.concatenate(p) for p in zip(*pairs))
-
-
-def smallest_reachable(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each place in ``ids`` the smallest id reachable over the links ``a``-``b`` between places."""
-    label = ids.copy()
+def links_between(x: np.ndarray, first: np.ndarray, second: np.ndarray, threshold: float):
+    """Yields all pairs (row of ``first``, other row of ``second``) with a cosine of at least ``threshold``, in parts."""
+    single = x.astype(np.float32)
+    others = single[second].T
+    slack = (x.shape[1] + 4) * 2.0**-23  # more than single precision can be off
+    for start in range(0, len(first), TILE):
+        rows = first[start : start + TILE]
+        similar = (single[rows] @ others).ravel()
+        place = np.flatnonzero(similar >= threshold - slack)
+        i, j = np.divmod(place, len(second))
+        a, b = rows[i], second[j]
+        linked = a != b
+        doubtful = np.flatnonzero(linked & (similar[place] < threshold + slack))
+        linked[doubtful] = reaches(x, a[doubtful], b[doubtful], threshold)
+        yield a[linked], b[linked]
+
+
+def joined_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root``, the smallest place reachable from each place, once ``a`` and ``b`` are linked too."""
     while True:
-        new = label.copy()
-        np.minimum.at(new, a, label[b])
-        np.minimum.at(new, b, label[a])
-        if (new == label).all():
-            return label
-        label = new
+        a, b = root[a], root[b]
+        apart = a != b
+        if not apart.any():
+            return root
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
 
 
-def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.9, shard_rows: int = 500, overlap: int = 4, max_pivots: int = 20_000
-) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, shard_rows: int = 16_384) -> DataFrame:
     """Groups of vectors whose cosine is at least ``threshold``, whatever their labels.
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (the smallest vec_id reachable, itself included) and
     ``kept`` (whether it is its group's smallest). Vectors that are null, empty
     or zero, or hold a null or non-finite component, link with nothing, as do
-    vectors of unlike length. Each class is looked up in the shard of its
-    nearest pivot, which holds every class that has it among its ``overlap``
-    nearest. There is one pivot for ``shard_rows`` classes, drawn by a hash, and
-    ``max_pivots`` at most, so that they can be sent to every task.
+    vectors of unlike length. A block holds about ``shard_rows`` classes, fewer
+    if they are long, and a task two blocks.
     """
     shared_root(vectors.sparkSession)
     finite = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
@@ -149,53 +83,39 @@ def near_duplicate_vectors(
     classes = (
         rows.where("v is not null").groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).checkpoint()
     )
-    wanted = min(max_pivots, -(-classes.count() // shard_rows))
-    drawn = classes.join(F.broadcast(bounded_sample(classes.select("id"), F.col("id"), max(1, wanted))), "id").collect()
-    pivots: dict[int, np.ndarray] = {}
-    for size in {len(r["v"]) for r in drawn}:
-        pivots[size] = unit_rows(pd.Series([r["v"] for r in drawn if len(r["v"]) == size]))
-
-    @F.pandas_udf("array<string>")
-    def nearest(values: pd.Series) -> pd.Series:
+    n, longest = classes.agg(F.count("*"), F.max(F.size("v"))).first()
+    most = max(1, min(shard_rows, SHARD_VALUES // (longest or 1)))
+    blocks = max(1, -(-n // most), min(LEAST_BLOCKS, -(-n // LEAST_ROWS)))
+
+    @F.pandas_udf("binary")
+    def unit(values: pd.Series) -> pd.Series:
         result = np.empty(len(values), object)
         sizes = values.map(len).to_numpy()
         for size in np.unique(sizes):
-            here = np.nonzero(sizes == size)[0]
-            if size not in pivots:
-                result[here] = [[f"{size}:0"]] * len(here)
-                continue
-            order = np.argsort(-(unit_rows(values.iloc[here]) @ pivots[size].T), axis=1, kind="stable")[:, :overlap]
-            for i, places in zip(here, order):
-                result[i] = [f"{size}:{p}" for p in places]
+            here = np.flatnonzero(sizes == size)
+            result[here] = [row.tobytes() for row in unit_rows(values.iloc[here])]
         return pd.Series(result)
 
-    members = classes.select("*", F.posexplode(nearest("v")).alias("rank", "shard")).checkpoint()
-
-    def build(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("id")
-        ids = shard["id"].to_numpy()
-        links = pruned_neighbours(unit_rows(shard["v"]), len(ids))
-        return pd.DataFrame({"id": ids, "links": [ids[near] for near in links]})
-
-    lists = members.groupBy("shard").applyInPandas(build, "id long, links array<long>")
-    united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("links"))).alias("links"))
-
-    def search(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("id").reset_index(drop=True)
-        ids, x = shard["id"].to_numpy(), unit_rows(shard["v"])
-        near = [np.searchsorted(ids, np.intersect1d(links, ids)) for links in shard["links"]]
-        links = np.repeat(np.arange(len(ids))[:, None], max(1, *map(len, near)), axis=1)
-        for i, row in enumerate(near):
-            links[i, : len(row)] = row
-        links.sort(axis=1)
-        home = np.nonzero(shard["rank"] == 0)[0]
-        a, b = in_range(x, links, home, threshold)
-        found = np.bincount(a, shard["copies"].to_numpy()[b], len(ids)).astype(np.int64)
-        return pd.DataFrame({"id": ids, "n": found, "reach": smallest_reachable(ids, a, b)}).loc[
-            lambda r: (r["n"] > 0) | (r["reach"] != r["id"])
-        ]
-
-    found = members.join(united, "id").groupBy("shard").applyInPandas(search, "id long, n long, reach long").checkpoint()
+    def compare(pair: pd.DataFrame) -> pd.DataFrame:
+        pair = pair.sort_values("id")
+        ids, copies, block = (pair[c].to_numpy() for c in ("id", "copies", "block"))
+        x = np.frombuffer(b"".join(pair["unit"])).reshape(len(ids), -1)
+        low, high = pair["low"].iloc[0], pair["high"].iloc[0]
+        found, root = np.zeros(len(ids)), np.arange(len(ids))
+        for a, b in links_between(x, np.flatnonzero(block == low), np.flatnonzero(block == high), threshold):
+            found += np.bincount(a, copies[b], len(ids))
+            if low != high:
+                found += np.bincount(b, copies[a], len(ids))
+            root = joined_roots(root, a, b)
+        linked = found > 0
+        return pd.DataFrame({"id": ids[linked], "n": found[linked].astype(np.int64), "reach": ids[root[linked]]})
+
+    block = F.pmod(F.xxhash64(F.lit("block"), "id"), F.lit(blocks)).cast("int")
+    dealt = classes.select("id", "copies", F.size("v").alias("size"), block.alias("block"), unit("v").alias("unit"))
+    pairs = dealt.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")).select(
+        "id", "copies", "size", "block", "unit", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    )
+    found = pairs.groupBy("size", "low", "high").applyInPandas(compare, "id long, n long, reach long").checkpoint()
     components = connected_components(found.select(F.col("id").alias("a"), F.col("reach").alias("b")))
     groups = (
         classes.join(found.groupBy("id").agg(F.sum("n").alias("n")), "id", "left")

@@ -164,8 +164,25 @@ def test_vector_groups_match_all_pairs(spark):
     close = unit @ unit.T >= 0.9
     np.fill_diagonal(close, False)
     links = np.array([found[i].n_links for i in range(n)])
-    assert (links <= close.sum(1)).all() and links.sum() >= 0.95 * close.sum()
-    assert audited_recall(vectors.where(f"vec_id < {n}"), groups) >= 0.95
+    assert links.tolist() == close.sum(1).tolist()
+    assert audited_recall(vectors.where(f"vec_id < {n}"), groups) == 1
     assert all(found[i].component_id <= i and found[i].kept == (found[i].component_id == i) for i in found)
     assert all(found[n + i].n_links == 0 and found[n + i].kept for i in range(len(odd)))
     assert near_duplicate_vectors(vectors.where("false")).count() == 0
+
+
+def test_no_link_is_lost_in_a_large_group_or_between_lone_pairs(spark):
+    random = np.random.default_rng(6)
+    group = random.normal(size=64) + random.normal(size=(1500, 64)) * 0.3
+    lone = random.normal(size=(1000, 64))
+    x = np.vstack([group, lone, lone + random.normal(size=lone.shape) * 0.45])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in near_duplicate_vectors(vectors, shard_rows=300).collect()}
+    close = x @ x.T >= 0.9
+    np.fill_diagonal(close, False)
+    assert close[:1500].sum() > 1_000_000 and close[1500:].sum() > 1000
+    assert [found[i].n_links for i in range(len(x))] == close.sum(1).tolist()
+    component = np.array([found[i].component_id for i in range(len(x))])
+    a, b = np.nonzero(close)
+    assert (component[a] == component[b]).all()

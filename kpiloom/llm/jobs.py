@@ -50,7 +50,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the personal data found in it, counted and located."""
     docs = table(spark, folder, "documents")
-    return docs.select("doc_id", find_pii(fit_pii(docs)).alias("found")).select("doc_id", "found.*")
+    return docs.select("doc_id", find_pii(fit_pii()).alias("found")).select("doc_id", "found.*")
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,9 @@
 Strict patterns with their arithmetic checks find the certain cases. Beside
 them, loose generators propose spans that may overlap: numbers without a
 country code, split cards, addresses spelt out with "at" and "dot". Boosted
-trees score those from their format and context. They learn from the corpus
-itself: spans that pass the strict checks are the positive examples, look-alikes
-that fail them the negative ones.
+trees score those from their format and context. They learn from a fixed set of
+made-up examples and look-alikes of every kind, so a text has the same spans
+whatever table it is in.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ import hashlib
 import re
 from bisect import bisect_left
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
 from kpiloom.llm.boosting import BoostedTrees
-from kpiloom.llm.sampling import bounded_sample
+from kpiloom.llm.pii_examples import examples
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -32,7 +33,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 SPELT_EMAIL = re.compile(
-    r"(?<![\w.+-])[\w.+-]{1,64}\s?[\[(]\s?at\s?[\])]\s?[\w-]{1,63}(?:\s?(?:\.|[\[(]\s?dot\s?[\])])\s?[\w-]{1,63}){1,4}",
+    r"(?<![\w.+-])[\w.+-]{1,64}\s?[\[(]\s?at\s?[\])]\s?[\w-]{1,63}(?:(?:\.|\s?[\[(]\s?dot\s?[\])]\s?)[\w-]{1,63}){1,4}",
     re.IGNORECASE,
 )
 LONG_ADDRESS = re.compile(r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])")
@@ -106,11 +107,21 @@ def span_features(text: str, kind: str, start: int, end: int) -> list[float]:
     span, digits = text[start:end], digits_of(text[start:end])
     before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
     around = before + after
+    runs = [len(run) for run in re.findall(r"[0-9]+", span)] or [0]
+    last = re.split(r"\W+", span)[-1]
     return [
-        *(float(kind == k) for k in KINDS),
+        float(len(span)),
         float(len(digits)),
+        float(digits[:1] or -1),
+        float(digits[:2] or -1),
         float(sum(map(str.isalpha, span))),
-        float(len(re.findall(r"[0-9]+", span))),
+        float(len(runs)),
+        float(runs[0]),
+        float(runs[-1]),
+        float(max(runs)),
+        float("(" in span),
+        float(len(last)),
+        float(last[:1].isupper()),
         float(len(set(digits))),
         float(passes_luhn(digits)) if digits else 0.0,
         float(before[-1:].isalnum()),
@@ -152,7 +163,7 @@ class Taken:
 class PiiModel:
     """Scores proposed spans; a kind without a threshold accepts none of them."""
 
-    trees: BoostedTrees = field(default_factory=BoostedTrees)
+    trees: dict[str, BoostedTrees] = field(default_factory=dict)
     thresholds: dict[str, float] = field(default_factory=dict)
 
     def spans(self, texts: list[str]) -> list[tuple[list, list]]:
@@ -161,7 +172,10 @@ class PiiModel:
         proposed = [(i, *p) for i, t in enumerate(texts) if self.thresholds for p in proposals(t) if p[0] in self.thresholds]
         accepted = [list(s) for s in strict]
         if proposed:
-            scores = self.trees.predict(np.array([span_features(texts[i], *p) for i, *p in proposed]))
+            scores, kinds = np.empty(len(proposed)), np.array([p[1] for p in proposed])
+            x = np.array([span_features(texts[i], *p) for i, *p in proposed])
+            for kind in np.unique(kinds):
+                scores[kinds == kind] = self.trees[kind].predict(x[kinds == kind])
             taken = {i: Taken([s[1:] for s in strict[i]]) for i in {p[0] for p in proposed}}
             for score, (i, kind, start, end) in sorted(zip(scores, proposed), key=lambda c: (-c[0], c[1])):
                 if score >= self.thresholds[kind] and taken[i].take(start, end):
@@ -169,45 +183,27 @@ class PiiModel:
         return [(sorted(s, key=by_kind), sorted(a, key=by_kind)) for s, a in zip(strict, accepted)]
 
 
-def fit_pii(docs: DataFrame, max_docs: int = 5_000, precision: float = 0.95) -> PiiModel:
-    """Train the span scorer on at most ``max_docs`` documents, drawn by a hash of doc_id.
+@cache
+def fit_pii(precision: float = 0.95) -> PiiModel:
+    """Train the scorers of proposed spans, one for each kind.
 
-    Each kind's threshold is the lowest score at which ``precision`` of the
-    spans in an unseen quarter of the sample are real. A kind gets none, and so
-    adds no spans, if the sample holds fewer than 10 real or 10 false spans of it.
+    A proposed span is real if it is exactly what the example holds. Each kind's
+    threshold is the lowest score at which ``precision`` of the spans in an
+    unseen quarter of the examples are real, and 0.5 at least.
     """
-
-    @F.pandas_udf("array<struct<kind:string,real:boolean,features:array<double>>>")
-    def examples(texts: pd.Series) -> pd.Series:
-        return pd.Series([
-            [
-                {"kind": s[0], "real": real, "features": span_features(t, *s)}
-                for real, spans in zip((True, False), strict_spans(t)) for s in spans
-            ]
-            for t in texts.fillna("")
-        ])
-
-    chosen = bounded_sample(docs.select("doc_id").where("doc_id is not null"), F.col("doc_id"), max_docs)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    unseen = (F.pmod(F.xxhash64(F.lit("unseen"), "doc_id"), F.lit(4)) == 0).alias("unseen")
-    rows = sample.select(unseen, F.explode(examples("text")).alias("s")).select("unseen", "s.*").collect()
+    spans = [
+        (number % 4 == 0, k, (k, start, end) == (kind, *place), span_features(text, k, start, end))
+        for number, (kind, text, *place) in enumerate(examples())
+        for k, start, end in proposals(text)
+    ]
     model = PiiModel()
-    kinds = np.array([r["kind"] for r in rows])
-    real = np.array([r["real"] for r in rows], bool)
-    if not rows or real.all() or not real.any():
-        return model
-    x = np.array([r["features"] for r in rows])
-    unseen = np.array([r["unseen"] for r in rows])
-    model.trees.fit(x[~unseen], real[~unseen].astype(float))
-    scores = model.trees.predict(x[unseen])
     for kind in KINDS:
-        if min((real & (kinds == kind)).sum(), (~real & (kinds == kind)).sum()) < 10:
-            continue
-        here = kinds[unseen] == kind
-        order = np.argsort(-scores[here], kind="stable")
-        right = np.cumsum(real[unseen][here][order]) / np.arange(1, here.sum() + 1)
-        if (right >= precision).any():
-            model.thresholds[kind] = float(max(0.5, scores[here][order][np.nonzero(right >= precision)[0][-1]]))
+        unseen, _, real, x = map(np.array, zip(*(s for s in spans if s[1] == kind)))
+        trees = model.trees[kind] = BoostedTrees().fit(x[~unseen], real[~unseen].astype(float))
+        scores = trees.predict(x[unseen])
+        order = np.argsort(-scores, kind="stable")
+        right = np.cumsum(real[unseen][order]) / np.arange(1, len(order) + 1)
+        model.thresholds[kind] = float(max(0.5, scores[order][np.nonzero(right >= precision)[0][-1]]))
     return model
 
 
@@ -233,13 +229,13 @@ def find_pii(model: PiiModel) -> Column:
     return find("text")
 
 
-def redact(docs: DataFrame, max_docs: int = 5_000) -> DataFrame:
+def redact(docs: DataFrame) -> DataFrame:
     """The documents with every span found replaced by its kind, such as ``<EMAIL>``.
 
     Overlapping spans are replaced by one mark, that of the first. ``n_chars``,
     where present, follows the new text; null texts stay null.
     """
-    model = fit_pii(docs, max_docs)
+    model = fit_pii()
 
     @F.pandas_udf("string")
     def redacted(texts: pd.Series) -> pd.Series:

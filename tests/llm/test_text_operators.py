@@ -135,7 +135,7 @@ def strict_matches(text):
 
 def test_strict_personal_data_matches_the_patterns(spark):
     docs = documents(spark, PERSONAL, "spans")
-    rows = docs.select("doc_id", find_pii(fit_pii(docs)).alias("f")).select("doc_id", "f.*").collect()
+    rows = docs.select("doc_id", find_pii(fit_pii()).alias("f")).select("doc_id", "f.*").collect()
     assert len(rows) == len(PERSONAL)
     for r in rows:
         text = PERSONAL[r.doc_id] or ""
@@ -156,6 +156,21 @@ def test_redaction_replaces_spans_and_keeps_the_rest(spark):
     assert rows[5].text is None and rows[6].text == "" and rows[7].text == PERSONAL[7]
 
 
+def test_loose_formats_of_every_kind_are_found_in_a_small_table(spark):
+    texts = {
+        "write to ann.lee (at) example (dot) org. Thanks": "write to <EMAIL>. Thanks",
+        "server 2001:db8:85a3:8d3:1319:8a2e:370:7348 is down": "server <IP> is down",
+        "credit card 3782 822463 10005 expired": "credit card <CARD> expired",
+        "phone: (202) 555-0143, after six": "phone: <PHONE>, after six",
+        "they met (at) noon.Then it rained": None,
+        "key 00:1b:44:11:3a:b7:5c:0f was cut": None,
+        "card 3782 822463 10006 and 4111111111111112": None,
+        "from 2024-01-15 to 15.02.2024, 1048576 rows": None,
+    }
+    rows = {r.doc_id: r.text for r in redact(documents(spark, list(texts))).collect()}
+    assert [rows[i] for i in range(len(texts))] == [new or old for old, new in texts.items()]
+
+
 # --- licences
 
 

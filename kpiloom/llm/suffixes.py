@@ -9,6 +9,8 @@ first that holds the same stretch repeat it. Stretches that share an anchor but
 not all their text have their suffixes sorted, to the right of the anchor and,
 reversed, to its left. That merge sort compares suffixes by prefix hashes, with
 a binary search for the length they have in common, which it then verifies.
+Where very many such stretches share an anchor, as at the ends of a passage that
+is everywhere, they are split into their strings of 50, which meet by hash.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ from kpiloom.session import new_run_path
 
 LENGTH = 50
 GRAM = 16
-BLOCK_BYTES = 1 << 21  # how much text a task hashes at once
+BLOCK_BYTES = 1 << 21  # how much text a task hashes or sorts at once
+CROWDED = 1000  # stretches of one anchor whose text is compared by sorting, at most
 
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -136,7 +139,7 @@ def settle(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return
     rows = pd.concat(rows, ignore_index=True)
     known = rows["key"].isna().to_numpy()
-    yield rows.loc[known, ["doc_id", "start", "n", "key"]]
+    yield rows.loc[known, ["doc_id", "start", "n", "key"]].assign(crowded=False)
     rows = rows[~known]
     key, text = rows["key"].to_numpy(np.int64), rows["text"].to_numpy()
     order, repeated = repeats(key, text, rows["doc_id"].to_numpy())
@@ -150,10 +153,40 @@ def settle(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     several = np.minimum.reduceat(text, starts) != np.maximum.reduceat(text, starts)
     several &= np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts)
     out = rows[["doc_id", "start", "n", "key"]].copy()
+    out["crowded"] = np.bincount(group, ~repeated)[group] > CROWDED
     out.loc[repeated, "key"] = pd.NA
     yield out[repeated | several[group]]
 
 
+def with_text(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The open stretches of documents with their text; crowded ones as single starts with the hash of their 50 bytes."""
+    for batch in batches:
+        rows = []
+        for doc_id, text, stretch in zip(batch["doc_id"], batch["text"], batch["open"]):
+            if stretch is None:
+                continue
+            data = text.encode("utf-8", "surrogatepass")
+            rows += [
+                (s["key"], doc_id, s["start"], s["n"], data[s["start"] : s["start"] + s["n"] + LENGTH - 1], s["crowded"])
+                for s in stretch
+            ]
+        part = pd.DataFrame(rows, columns=["key", "doc_id", "start", "n", "text", "crowded"])
+        crowded = part.pop("crowded").to_numpy(bool)
+        whole = part[~crowded].assign(hash=pd.array([pd.NA] * int((~crowded).sum()), "Int64"))
+        yield whole.assign(anchor=anchors(whole["text"]))
+        part = part[crowded]
+        if len(part):
+            n, sizes = part["n"].to_numpy(np.int64), part["text"].map(len).to_numpy(np.int64)
+            row = np.repeat(np.arange(len(part)), n)
+            offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            place = (np.cumsum(sizes) - sizes)[row] + offset
+            hashes = mixed(PrefixHashes(b"".join(part["text"])).of(place, place + LENGTH))
+            single = part[["key", "doc_id", "start"]].iloc[row]
+            yield single.assign(
+                start=single["start"].to_numpy() + offset, n=1, text=None, hash=pd.array(hashes.view(np.int64), "Int64"), anchor=0
+            )
+
+
 def sorted_suffixes(text: bytes, starts: np.ndarray, lengths: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of suffixes within their groups, and how many bytes each shares with the one before (-1: new group)."""
     sums, up = PrefixHashes(text).sums.tolist(), PrefixHashes.up
@@ -194,6 +227,19 @@ def compare_texts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     if not rows:
         return
     rows = pd.concat(rows, ignore_index=True)
+    single = rows["hash"].notna()
+    hashed, rows = rows[single], rows[~single].sort_values("key", kind="stable")
+    order, repeated = repeats(*(hashed[c].to_numpy(np.int64) for c in ("key", "hash", "doc_id")))
+    yield hashed.iloc[order[repeated]][["doc_id", "start", "n"]]
+    if len(rows):
+        # Whole anchors at a time, up to about a block of text.
+        part = rows["text"].map(len).cumsum().groupby(rows["key"]).transform("first") // BLOCK_BYTES
+        for _, some in rows.groupby(part):
+            yield from compare_by_sorting(some)
+
+
+def compare_by_sorting(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The same for all stretches of some anchors, by their sorted suffixes."""
     doc, start, n = (rows[c].to_numpy(np.int64) for c in ("doc_id", "start", "n"))
     anchor, group = rows["anchor"].to_numpy(np.int64), rows["key"].to_numpy()
     sizes = rows["text"].map(len).to_numpy(np.int64)
@@ -232,31 +278,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = known.mapInPandas(find_stretches, "key long, text long, doc_id long, start int, n short")
     meeting = F.coalesce("key", F.xxhash64("doc_id", "start"))
     path = new_run_path(spark, "repeats")
-    found.repartition(meeting).mapInPandas(settle, "doc_id long, start int, n short, key long").write.parquet(path)
+    found.repartition(meeting).mapInPandas(settle, "doc_id long, start int, n short, key long, crowded boolean").write.parquet(path)
     settled = spark.read.parquet(path)
 
     open_stretches = (
         settled.where("key is not null")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "n", "key")).alias("open"))
+        .agg(F.collect_list(F.struct("start", "n", "key", "crowded")).alias("open"))
     )
 
-    def with_text(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc_id, text, stretch in zip(batch["doc_id"], batch["text"], batch["open"]):
-                if stretch is None:
-                    continue
-                data = text.encode("utf-8", "surrogatepass")
-                rows += [(s["key"], doc_id, s["start"], s["n"], data[s["start"] : s["start"] + s["n"] + LENGTH - 1]) for s in stretch]
-            part = pd.DataFrame(rows, columns=["key", "doc_id", "start", "n", "text"])
-            part["anchor"] = anchors(part["text"])
-            yield part
-
     compared = (
         texts.join(open_stretches, "doc_id", "left")
-        .mapInPandas(with_text, "key long, doc_id long, start int, n short, text binary, anchor short")
-        .repartition("key")
+        .mapInPandas(with_text, "key long, doc_id long, start int, n short, text binary, hash long, anchor short")
+        .repartition("key", "hash")
         .mapInPandas(compare_texts, "doc_id long, start int, n short")
     )
     repeated = (

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from kpiloom.llm.licenses import evaluate, find_licenses
 from kpiloom.llm.pii import find_pii, fit_pii, redact
 from kpiloom.llm.quality_rules import POLICIES, RULES, ablations, ledger, mask, passes
 from kpiloom.llm.simhash import keep_one_per_group, simhash_groups
-from kpiloom.llm.suffixes import remove_repeats
+from kpiloom.llm.suffixes import CROWDED, find_stretches, remove_repeats, settle, with_text
 
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -104,6 +105,26 @@ def test_repeated_passages_match_a_scan_of_all_windows(spark):
     assert all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in rows)
 
 
+def test_a_passage_found_everywhere_is_compared_in_small_groups(spark):
+    random.seed(7)
+
+    def noise():
+        return "".join(random.choices("abcdefgh ", k=70))
+
+    passage = noise() + noise()
+    texts = [noise() + passage + noise() for _ in range(3 * CROWDED)]
+    docs = pd.DataFrame({"doc_id": range(len(texts)), "text": texts})
+    settled = pd.concat(settle(find_stretches([docs])))
+    still_open = settled[settled["key"].notna()]
+    docs["open"] = docs["doc_id"].map({i: rows.to_dict("records") for i, rows in still_open.groupby("doc_id")})
+    docs["open"] = docs["open"].astype(object).where(docs["open"].notna(), None)
+    compared = pd.concat(with_text([docs]))
+    assert still_open.groupby("key").size().max() > CROWDED
+    assert compared[compared["text"].notna()].groupby("key").size().max() <= CROWDED
+    rows = remove_repeats(documents(spark, texts)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == without_repeats(texts)
+
+
 # --- personal data (all invented)
 
 PERSONAL = [

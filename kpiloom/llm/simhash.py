@@ -121,6 +121,17 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, s
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, seed: int = 42) -> DataFrame:
-    """The documents without near-duplicates: of each group the one with the smallest doc_id stays."""
+    """The documents without near-duplicates: of each group exactly one row stays, that with the smallest doc_id.
+
+    Rows that share a doc_id are judged each by its own text. Rows without a
+    doc_id come after all others, so one stays only if its group has no other.
+    """
+    if not docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        # The ids do not tell the rows apart, so numbers in the order of the ids do; stored, as they must not change.
+        ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+        shared_root(docs.sparkSession)
+        numbered = ordered.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct("*").alias("row")).checkpoint()
+        groups = simhash_groups(numbered, shingle_words, max_bits, seed).where("doc_id = component_id")
+        return numbered.join(groups.select("doc_id"), "doc_id", "left_semi").select("row.*")
     groups = simhash_groups(docs, shingle_words, max_bits, seed)
     return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")

@@ -75,6 +75,13 @@ def test_one_document_of_a_group_stays_with_its_columns(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 4]
 
 
+def test_one_row_of_a_group_stays_where_ids_repeat_or_are_missing(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (2, "x y"), (2, "a b c d"), (None, "x y"), (None, "p q r"), (None, "p q r"), (3, "p")]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert kept.columns == ["doc_id", "text"]
+    assert {*map(tuple, kept.collect())} == {(1, "a b c d"), (2, "x y"), (None, "p q r"), (3, "p")} and kept.count() == 4
+
+
 # --- repeated passages
 
 

@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from kpiloom.llm.collocations import find_collocations
 from kpiloom.llm.licenses import find_licenses
 from kpiloom.llm.mixing import mix
 from kpiloom.llm.packing import pack, read_ranks
+from kpiloom.llm.passages import remove_repeated_passages
+from kpiloom.llm.periodic import periodic_runs
 from kpiloom.llm.pii import find_pii, fit_pii
 from kpiloom.llm.quality_rules import ledger, mask, passes
 from kpiloom.llm.sentencepieces import encode, read_model
@@ -101,3 +104,31 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with what remains of it without passages that an earlier one holds."""
     return remove_repeats(table(spark, folder, "documents")).drop("kept")
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Every document with its periodic runs: how many, the longest one, and hashes of all of them and of the text without them."""
+    found = docs.select("doc_id", periodic_runs("text").alias("found")).select("doc_id", "found.*")
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(-r.length, r.start.alias("start"), r.period.alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        (-F.col("longest.col1")).alias("length"),
+        "longest.period",
+        F.expr("1000 * -longest.col1 div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        "n_words",
+    )
+
+
+def unrepeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with what remains of it without passages of fifty words that an earlier one holds."""
+    return remove_repeated_passages(table(spark, folder, "documents")).drop("kept")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return find_collocations(table(spark, folder, "documents"))

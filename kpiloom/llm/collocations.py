@@ -26,13 +26,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from kpiloom.llm.suffixes import mixed
-from kpiloom.llm.words import as_bytes, members, word_places
+from kpiloom.llm.words import as_bytes, groups_of, members, word_places
 from kpiloom.session import new_run_path
 
 BREAKS = b".,;:!?\n\v\f\r"  # no phrase goes across these
 BLANKS = b" \t"
 NO_LANGUAGE = "und"
 GROUP_BYTES = 1 << 24  # how much text is counted at once
+HASHED_BYTES = 1 << 20  # how much of it is hashed at once, which takes far more memory
 FILTER_BITS = 1 << 27  # size of the bitmap of frequent phrases: 16 MB, however many there are
 PARTS = 64  # how many parts of a language are ranked on their own first
 
@@ -50,12 +51,21 @@ class Text:
 
     def __init__(self, languages: list[str], texts: list[bytes]):
         self.data = b"\n".join(texts).translate(LOWER)
-        self.starts, self.ends, hashes = word_places(self.data, BREAKS + BLANKS)
-        breaks = np.cumsum(members(BREAKS)[np.frombuffer(self.data, np.uint8)])
-        self.piece = breaks[self.starts]
+        starts, ends, hashes, pieces, begin, broken = [], [], [], [], 0, 0
+        for group in groups_of(texts, HASHED_BYTES):
+            size = sum(map(len, group)) + len(group)
+            part = self.data[begin : begin + size]
+            start, end, words = word_places(part, BREAKS + BLANKS)
+            breaks = broken + np.cumsum(members(BREAKS)[np.frombuffer(part, np.uint8)], dtype=np.int32)
+            starts.append(start + begin)
+            ends.append(end + begin)
+            hashes.append(words)
+            pieces.append(breaks[start])
+            begin, broken = begin + size, breaks[-1] if len(breaks) else broken
+        self.starts, self.ends, hashes, self.piece = map(np.concatenate, (starts, ends, hashes, pieces))
         begin = np.cumsum([0] + [len(t) + 1 for t in texts])
         self.names, code = np.unique(np.array(languages, dtype=object), return_inverse=True)
-        self.language = np.repeat(code, np.diff(np.searchsorted(self.starts, begin)))
+        self.language = np.repeat(code.astype(np.int32), np.diff(np.searchsorted(self.starts, begin)))
         own = np.array([word_places(name.encode() + b"\n", b"\n")[2].sum() for name in self.names], np.uint64)
         self.hashes = joined_hashes(own[self.language], hashes)
 

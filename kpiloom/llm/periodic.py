@@ -27,8 +27,8 @@ from kpiloom.llm.suffixes import mixed
 from kpiloom.llm.words import SequenceHashes, as_bytes, groups_of, word_hashes
 
 SHORTEST = 12  # words of a run, at least
-GROUP_BYTES = 1 << 22  # how much text is searched at once
-CELLS = 1 << 20  # how many values are transformed at once
+GROUP_BYTES = 1 << 20  # how much text is searched at once
+CELLS = 1 << 17  # how many values are transformed at once
 
 PRIME = 15 * 2**27 + 1  # has roots of unity for every length up to 2**27
 GENERATOR = 31

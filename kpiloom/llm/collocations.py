@@ -32,7 +32,7 @@ from kpiloom.session import new_run_path
 BREAKS = b".,;:!?\n\v\f\r"  # no phrase goes across these
 BLANKS = b" \t"
 NO_LANGUAGE = "und"
-GROUP_BYTES = 1 << 24  # how much text is counted at once
+GROUP_BYTES = 1 << 22  # how much text is counted at once
 HASHED_BYTES = 1 << 20  # how much of it is hashed at once, which takes far more memory
 FILTER_BITS = 1 << 27  # size of the bitmap of frequent phrases: 16 MB, however many there are
 PARTS = 64  # how many parts of a language are ranked on their own first

@@ -32,8 +32,8 @@ from kpiloom.session import new_run_path
 BREAKS = b".,;:!?\n\v\f\r"  # no phrase goes across these
 BLANKS = b" \t"
 NO_LANGUAGE = "und"
-GROUP_BYTES = 1 << 22  # how much text is counted at once
-HASHED_BYTES = 1 << 20  # how much of it is hashed at once, which takes far more memory
+GROUP_BYTES = 1 << 21  # how much text is counted at once
+HASHED_BYTES = 1 << 19  # how much of it is hashed at once, which takes far more memory
 FILTER_BITS = 1 << 27  # size of the bitmap of frequent phrases: 16 MB, however many there are
 PARTS = 64  # how many parts of a language are ranked on their own first
 
@@ -121,7 +121,7 @@ def counter(words: int, frequent):
             phrase = parts[0] if words == 1 else pc.binary_join_element_wise(*parts, b" ")
             lang = pa.array(text.names.tolist(), pa.string()).take(pa.array(text.language[first]))
             table = pa.table({"lang": lang, "phrase": phrase.cast(pa.string()), "n": pa.array(n, pa.int64())})
-            yield from table.to_batches(max_chunksize=100_000)
+            yield from table.to_batches(max_chunksize=20_000)
 
     return count
 

@@ -39,8 +39,8 @@ def blank_to_null(c: Column | str) -> Column:
 
 
 def month_start(text: Column | str) -> Column:
-    """``YYYY-MM`` text to the first day of that month."""
-    return F.to_date(F.concat(col(text), F.lit("-01")), "yyyy-MM-dd")
+    """``YYYY-MM`` text to the first day of that month; null for text of another form."""
+    return F.try_to_date(F.concat(col(text), F.lit("-01")), "yyyy-MM-dd")
 
 
 def fold_code(c: Column | str) -> Column:
@@ -78,12 +78,13 @@ def growth(current: Column | str, prior: Column | str) -> Column:
 
 
 def half_even_long(c: Column | str) -> Column:
-    """Round half to even, then to bigint (2.5 -> 2, 3.5 -> 4)."""
-    return F.bround(col(c), 0).cast("bigint")
+    """Round half to even, then to bigint (2.5 -> 2, 3.5 -> 4); null outside its range."""
+    return F.bround(col(c), 0).try_cast("bigint")
 
 
 def half_even_int(c: Column | str) -> Column:
-    return F.bround(col(c), 0).cast("int")
+    """As ``half_even_long``, to int."""
+    return F.bround(col(c), 0).try_cast("int")
 
 
 def count_when(cond: Column) -> Column:

@@ -266,10 +266,10 @@ def stage_submissions(
     supplied = F.col("raw_period_end_date")
     staged = rows.withColumns(
         {
-            "is_revenue_corrected": F.col("revenue_override").isNotNull(),
-            "is_arr_corrected": F.col("arr_override").isNotNull(),
+            "is_revenue_corrected": half_even_long("revenue_override").isNotNull(),
+            "is_arr_corrected": half_even_long("arr_override").isNotNull(),
             "is_churn_value_corrected": F.col("gross_churn_pct_override").isNotNull(),
-            "is_headcount_corrected": F.col("headcount_override").isNotNull(),
+            "is_headcount_corrected": half_even_int("headcount_override").isNotNull(),
             "revenue": F.coalesce(half_even_long("revenue_override"), F.col("raw_revenue")),
             "arr": F.coalesce(half_even_long("arr_override"), F.col("raw_arr")),
             "gross_churn_pct": F.coalesce("gross_churn_pct_override", "raw_gross_churn_pct"),

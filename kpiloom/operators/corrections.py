@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kpiloom.functions.columns import half_even_int, half_even_long
 from kpiloom.operators.cleanse import METRICS
 
 
@@ -13,7 +14,7 @@ def override_coverage(kpi_overrides: DataFrame, staged: DataFrame, companies: Da
 
     A correction takes effect when a staged submission has its company and
     month, its metric is known, and no larger value was given for the same
-    company, month and metric.
+    company, month and metric, and its column can hold the value.
     """
     key = ["company_id", "period_month"]
     submitted = staged.select(
@@ -21,12 +22,16 @@ def override_coverage(kpi_overrides: DataFrame, staged: DataFrame, companies: Da
     ).distinct()
     largest = kpi_overrides.groupBy(*key, "metric").agg(F.max("corrected_value").alias("_largest"))
     known = companies.select("company_id", F.lit(True).alias("_known"))
+    stored = F.when(F.col("metric") == "headcount", half_even_int("corrected_value")).when(
+        F.col("metric") != "gross_churn_pct", half_even_long("corrected_value")
+    )
     problem = (
         F.when(F.col("_submitted").isNull() & F.col("_known").isNull(), F.lit("unknown_company"))
         .when(F.col("_submitted").isNull(), F.lit("month_not_submitted"))
         .when(~F.col("metric").isin(*METRICS), F.lit("unknown_metric"))
         .when(F.col("corrected_value").isNull(), F.lit("no_value"))
         .when(F.col("corrected_value") < F.col("_largest"), F.lit("outvalued"))
+        .when((F.col("metric") != "gross_churn_pct") & stored.isNull(), F.lit("out_of_range"))
     )
     columns = ["company_id", "metric", "period_month", "corrected_value"]
     return (

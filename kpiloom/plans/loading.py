@@ -18,7 +18,7 @@ from kpiloom.operators import changes
 from kpiloom.operators.typed import type_submissions
 from kpiloom.plans.build import Build
 from kpiloom.sources import files as kpi_files
-from kpiloom.sources.storage import exists, job_path, names
+from kpiloom.sources.storage import exists, job_path, names, read_stored
 from kpiloom.sources.tables import Inputs, conform, read_table
 
 # Load cut-off of the earlier extract that diff_extracts compares against.
@@ -40,13 +40,7 @@ FILES_SCHEMA = "file_name string, received_at timestamp_ntz, file_checksum strin
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     """The landing table's rows (empty when nothing has landed yet)."""
-    return _read(spark, f"{landing}/rows", LANDED_SCHEMA)
-
-
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A stored table with exactly the columns of ``schema``; empty where nothing was stored yet."""
-    empty = spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*empty.columns) if exists(spark, path) else empty
+    return read_stored(spark, f"{landing}/rows", LANDED_SCHEMA)
 
 
 def land_batch(spark: SparkSession, delivered: DataFrame, landing: str) -> int:
@@ -59,7 +53,7 @@ def land_batch(spark: SparkSession, delivered: DataFrame, landing: str) -> int:
     its rows first and then its files, each to a folder of the batch's number,
     so that a batch stopped halfway is written again in the same place.
     """
-    files = _read(spark, f"{landing}/files", FILES_SCHEMA)
+    files = read_stored(spark, f"{landing}/files", FILES_SCHEMA)
     number = (files.agg(F.max("batch")).first()[0] or 0) + 1
     judged = kpi_files.judge_files(delivered)
     already = files.filter(F.col("outcome") == F.lit("loaded")).select("file_checksum")
@@ -84,7 +78,7 @@ def land_batch(spark: SparkSession, delivered: DataFrame, landing: str) -> int:
 
 def read_rejected(spark: SparkSession, landing: str) -> DataFrame:
     """Every rejected file once, with the rule that rejected it."""
-    files = _read(spark, f"{landing}/files", FILES_SCHEMA).filter(F.col("outcome").startswith("rejected_"))
+    files = read_stored(spark, f"{landing}/files", FILES_SCHEMA).filter(F.col("outcome").startswith("rejected_"))
     return files.select("file_name", "received_at", "file_checksum", F.col("outcome").alias("reason"))
 
 
@@ -130,7 +124,7 @@ def typed_submissions(spark: SparkSession, landing: str) -> DataFrame:
     stopped halfway is written again in the same place and none is added twice.
     """
     done = set(names(spark, f"{landing}/typed"))
-    files = _read(spark, f"{landing}/files", FILES_SCHEMA).filter(F.col("outcome") == F.lit("loaded"))
+    files = read_stored(spark, f"{landing}/files", FILES_SCHEMA).filter(F.col("outcome") == F.lit("loaded"))
     for batch in names(spark, f"{landing}/files"):
         complete = exists(spark, f"{landing}/typed/{batch}/_SUCCESS")
         if batch.startswith("batch=") and not (batch in done and complete):
@@ -138,7 +132,7 @@ def typed_submissions(spark: SparkSession, landing: str) -> DataFrame:
             received = files.filter(F.col("batch") == int(batch.removeprefix("batch="))).select("file_name", "received_at")
             typed = type_submissions(landed.join(received, "file_name"))
             typed.write.mode("overwrite").parquet(f"{landing}/typed/{batch}")
-    return _read(spark, f"{landing}/typed", TYPED_SCHEMA)
+    return read_stored(spark, f"{landing}/typed", TYPED_SCHEMA)
 
 
 def type_landed_submissions(spark: SparkSession, folder: str) -> DataFrame:

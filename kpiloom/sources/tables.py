@@ -43,6 +43,10 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("month", "string"), ("from_ccy", "string"), ("rate", "double"),
         ("reason", "string"), ("approved_by", "string"),
     ],
+    "delivery_files": [
+        ("file_name", "string"), ("sender", "string"), ("dataset", "string"),
+        ("received_at", "timestamp_ntz"), ("content", "binary"),
+    ],
     "extract_files": [("file_name", "string"), ("received_at", "timestamp_ntz"), ("content", "binary")],
 }
 

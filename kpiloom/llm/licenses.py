@@ -35,8 +35,11 @@ TAG = "spdx license identifier"
 # Families that allow closed derived works.
 PERMISSIVE = {"apache", "bsd", "cc-by", "cc0", "isc", "mit", "unlicense", "zlib"}
 
-# Licence families by the beginning of their identifier, the longest first.
-FAMILIES = ["unlicense", "apache", "cc-by", "agpl", "lgpl", "zlib", "gpl", "mit", "bsd", "isc", "mpl", "epl", "cc0"]
+# Licence families by the beginning of their identifier, the longest first. Other words after a tag name no licence.
+FAMILIES = [
+    "licenseref-", "postgresql", "unlicense", "artistic", "apache", "python", "cc-by", "wtfpl", "agpl", "cddl", "eupl",
+    "lgpl", "0bsd", "zlib", "bsd", "bsl", "cc0", "epl", "gpl", "isc", "mit", "mpl", "ofl",
+]
 
 EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n*\"'<>]+)", re.IGNORECASE)
 TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
@@ -56,10 +59,11 @@ def phrases() -> ahocorasick.Automaton:
     return machine
 
 
-def family(identifier: str) -> str:
-    """The licence family of an identifier, or the identifier itself in lower case."""
+def family(identifier: str) -> str | None:
+    """The licence family of an identifier; a licence of one's own is its whole name, and an unknown word none."""
     name = identifier.lower().rstrip("+")
-    return next((f for f in FAMILIES if name.startswith(f)), name)
+    found = next((f for f in FAMILIES if name.startswith(f)), None)
+    return name if found == "licenseref-" else found
 
 
 def postfix(expression: str) -> list[str]:
@@ -85,6 +89,8 @@ def postfix(expression: str) -> list[str]:
                 output.append(waiting.pop())
             waiting.append(word)
             operand_next = True
+        elif family(token) is None and waiting[-1:] != ["with"]:
+            break
         else:
             output.append(token)
             operand_next = False
@@ -116,7 +122,7 @@ def scan(text: str | None) -> tuple:
     """Word count; places of the named phrases, their first and last; their labels, all labels; score; permissive."""
     words = (text or "").encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
     line = f" {b' '.join(words).decode('utf-8', 'replace')} "
-    places, named, every, tagged = [], set(), set(), False
+    starts, named, every, tagged = [], set(), set(), False
     for end, phrase in phrases().iter(line):
         if phrase == TAG:
             tagged = True
@@ -124,7 +130,13 @@ def scan(text: str | None) -> tuple:
         every.add(NAMED.get(phrase) or NOTICES[phrase])
         if phrase in NAMED:
             named.add(NAMED[phrase])
-            places.append(line.count(" ", 0, end - len(phrase)) - 1)
+            starts.append(end - len(phrase))
+    places, counted, blanks = [], 0, 0
+    for start in sorted(starts):
+        # Each count goes on from the last one.
+        blanks += line.count(" ", counted, start)
+        counted = start
+        places.append(blanks - 1)
     found = [evaluate(m[1]) for m in EXPRESSION.finditer(text)] if tagged else []
     named_in_tags = frozenset().union(*(families for families, _ in found))
     every |= named_in_tags

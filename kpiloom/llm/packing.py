@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,6 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = 50256
 
+# Runs of white space so long that the pattern would run out of stack on them.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 SCHEMA = (
     "doc_ids array<bigint>, doc_offsets array<int>, cu_seqlens array<int>, n_tokens int, ids binary, position_ids binary"
 )
@@ -43,6 +47,17 @@ def tokenizer(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text. Of a long run of white space all but the last character is one piece, as the pattern has it."""
+    parts, start = [], 0
+    for run in LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts.append(encoding.encode_to_numpy(text[start : run.start()], disallowed_special=()))
+        parts.append(np.array(encoding._encode_single_piece(text[run.start() : end])))
+        start = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[start:], disallowed_special=())])
+
+
 class RoomTree:
     """Open rows by the room left in them; finds the least room of at least a given size."""
 
@@ -127,11 +142,11 @@ def pack(docs: DataFrame, ranks: bytes, row_tokens: int = 2048, group_tokens: in
         raise ValueError("row_tokens must be between 1 and 65536")
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = tokenizer(ranks).encode_to_numpy
+        encoding = tokenizer(ranks)
         segments, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
-                ids = np.append(encode(text or "", disallowed_special=()).astype("<u2"), np.uint16(END_OF_TEXT))
+                ids = np.append(token_ids(encoding, text or "").astype("<u2"), np.uint16(END_OF_TEXT))
                 doc_id = None if pd.isna(doc_id) else int(doc_id)
                 segments += [(doc_id, at, ids[at : at + row_tokens]) for at in range(0, len(ids), row_tokens)]
                 held += len(ids)

@@ -29,8 +29,9 @@ INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum",
 SECOND_PERSON = {"you", "your", "yours", "u", "ur", "du", "dich", "dir", "dein", "deine", "tu", "toi", "ton", "te", "vous", "usted", "ti"}
 
 WORD = re.compile(r"[^\W_]+")
-# A word whose letters are broken up by digits or symbols, such as "l0ser" or "i-d-i-o-t".
-MASKED = re.compile(r"[^\W\d_]+(?:[0-9@$!*._-]+[^\W\d_]+)+")
+# A word whose letters are broken up by digits or symbols, such as "l0ser" or "i-d-i-o-t". It begins where a run of
+# letters begins, and no repeat gives anything back, so the time does not grow with the square of a word's length.
+MASKED = re.compile(r"(?<![^\W\d_])[^\W\d_]++(?:[0-9@$!*._-]++[^\W\d_]++)++")
 UNMASK = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i", "*": "", ".": "", "_": "", "-": ""})
 
 PREFIX_LENGTHS = (4, 5, 6)
@@ -76,8 +77,8 @@ def text_features(text: str | None, words_listed: set[str], starts_listed: set[s
     ]
 
 
-def learned_terms(texts: DataFrame, size: int) -> list[str]:
-    """Terms of (``text``, ``toxic``) rows that mark toxic texts, the surest ``size`` at most.
+def learned_terms(texts: DataFrame) -> list[str]:
+    """Terms of (``text``, ``toxic``) rows that mark toxic texts.
 
     A term counts when the lower confidence bound (three standard errors) of
     the share of toxic texts among those holding it is above one half.
@@ -101,15 +102,8 @@ def learned_terms(texts: DataFrame, size: int) -> list[str]:
     share = k / n
     bound = (share + z * z / (2 * n) - z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))) / (1 + z * z / n)
     counts = texts.mapInPandas(count, "term string, toxic long, clean long")
-    found = (
-        counts.groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .withColumn("bound", bound)
-        .where("bound > 0.5")
-        .orderBy(F.desc("bound"), "term")
-        .limit(size)
-    )
-    return [r["term"] for r in found.select("term").collect()]
+    sums = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    return [r["term"] for r in sums.where(bound > 0.5).select("term").collect()]
 
 
 @dataclass
@@ -145,12 +139,13 @@ class ToxicityModel:
         return self.calibration.transform(rows.select("row", "margin")).select("row", score.alias("score"))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_terms: int = 5_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> ToxicityModel:
     """Learn a scorer from the ``toxic`` labels (0 or 1) of at most ``max_rows`` documents.
 
     The rows are drawn by a hash of doc_id, so the choice is random but
     repeatable; the bound is what allows them to be broadcast. Null labels are
-    left out. Three in four rows fit the trees, the others the calibration.
+    left out. Three in four rows give the toxic words and fit the trees; the
+    others, which neither has seen, fit the calibration.
     Without both labels among the rows, the score is the share of toxic labels
     (one half if there is none at all).
     """
@@ -160,7 +155,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max
     )
     chosen = bounded_sample(usable, F.col("doc_id"), max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    terms = sorted({*INSULTS, *learned_terms(texts.select("text", "toxic"), max_terms)})
+    terms = sorted({*INSULTS, *learned_terms(texts.where("part > 0").select("text", "toxic"))})
     model = ToxicityModel(terms, 0.5)
     rows = texts.select("toxic", "part", model.features().alias("features")).persist()
     try:

@@ -80,7 +80,7 @@ def text_features(text: str | None, words_listed: set[str], starts_listed: set[s
 def learned_terms(texts: DataFrame) -> list[str]:
     """Terms of (``text``, ``toxic``) rows that mark toxic texts.
 
-    A term counts when the lower confidence bound (three standard errors) of
+    A term counts when the lower confidence bound (three and a half standard errors) of
     the share of toxic texts among those holding it is above one half.
     """
 
@@ -98,7 +98,7 @@ def learned_terms(texts: DataFrame) -> list[str]:
                 "clean": [n - toxic[t] for t, n in seen.items()],
             })
 
-    k, n, z = F.col("toxic"), F.col("toxic") + F.col("clean"), 3.0
+    k, n, z = F.col("toxic"), F.col("toxic") + F.col("clean"), 3.5
     share = k / n
     bound = (share + z * z / (2 * n) - z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))) / (1 + z * z / n)
     counts = texts.mapInPandas(count, "term string, toxic long, clean long")
@@ -145,7 +145,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
     The rows are drawn by a hash of doc_id, so the choice is random but
     repeatable; the bound is what allows them to be broadcast. Null labels are
     left out. Three in four rows give the toxic words and fit the trees; the
-    others, which neither has seen, fit the calibration.
+    others, which neither has seen, fit the calibration. Once that is done, the
+    words are learned again from all rows.
     Without both labels among the rows, the score is the share of toxic labels
     (one half if there is none at all).
     """
@@ -155,8 +156,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
     )
     chosen = bounded_sample(usable, F.col("doc_id"), max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    terms = sorted({*INSULTS, *learned_terms(texts.where("part > 0").select("text", "toxic"))})
-    model = ToxicityModel(terms, 0.5)
+    model = ToxicityModel(sorted({*INSULTS, *learned_terms(texts.where("part > 0"))}), 0.5)
     rows = texts.select("toxic", "part", model.features().alias("features")).persist()
     try:
         counts = rows.groupBy(F.expr("part > 0").alias("fit"), "toxic").count().collect()
@@ -174,6 +174,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
         model.calibration = IsotonicRegression(featuresCol="margin", labelCol="toxic").fit(
             docs.sparkSession.createDataFrame(unseen.astype(np.float64))
         )
+        model.terms = sorted({*INSULTS, *learned_terms(texts)})
         return model
     finally:
         rows.unpersist()

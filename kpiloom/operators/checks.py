@@ -24,16 +24,24 @@ def check_unique(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     )
 
 
-def count_violations(df: DataFrame, condition: Column, name: str, severity: str) -> DataFrame:
-    """One row: check_name, severity and the number of rows meeting ``condition``."""
-    return df.agg(count_when(condition).alias("violations")).select(
-        F.lit(name).alias("check_name"), F.lit(severity).alias("severity"), "violations"
+def count_violations(df: DataFrame, rules: Sequence[tuple[str, str, Column]]) -> DataFrame:
+    """One row per rule (name, severity, condition) with its number of rows, all counted in one pass."""
+    counts = df.agg(*(count_when(condition).alias(f"_{i}") for i, (_, _, condition) in enumerate(rules)))
+    named = (
+        F.struct(F.lit(name).alias("check_name"), F.lit(severity).alias("severity"), F.col(f"_{i}").alias("violations"))
+        for i, (name, severity, _) in enumerate(rules)
     )
+    return counts.select(F.inline(F.array(*named)))
+
+
+def unaccepted(column: str, accepted: Sequence[str]) -> Column:
+    """Whether a value is neither null nor one of those accepted."""
+    return F.col(column).isNotNull() & ~F.col(column).isin(*accepted)
 
 
 def check_accepted(df: DataFrame, column: str, accepted: Sequence[str], name: str) -> DataFrame:
     """Offending non-null values with their row counts: check_name, value, rows."""
-    bad = df.filter(F.col(column).isNotNull() & ~F.col(column).isin(*accepted))
+    bad = df.filter(unaccepted(column, accepted))
     return bad.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
         F.lit(name).alias("check_name"), "value", "rows"
     )
@@ -94,12 +102,17 @@ def check_rate_moves(staged_rates: DataFrame, limit: float) -> DataFrame:
     )
 
 
-def check_values_match_status(fact: DataFrame) -> DataFrame:
-    """Fact rows with GBP values when not reported, or missing them when reported."""
+def contradicts_status() -> Column:
+    """Whether a fact row has GBP values when not reported, or lacks them when reported."""
     reported = F.col("reporting_status") == F.lit("reported")
     any_value = F.col("revenue_gbp").isNotNull() | F.col("arr_gbp").isNotNull()
     any_missing = F.col("revenue_gbp").isNull() | F.col("arr_gbp").isNull()
-    return fact.filter((~reported & any_value) | (reported & any_missing)).select(
+    return (~reported & any_value) | (reported & any_missing)
+
+
+def check_values_match_status(fact: DataFrame) -> DataFrame:
+    """Fact rows with GBP values when not reported, or missing them when reported."""
+    return fact.filter(contradicts_status()).select(
         "company_id", "period_month", "reporting_status", "revenue_gbp", "arr_gbp"
     )
 

@@ -6,6 +6,8 @@ Severity policy: an ``error`` check with violations blocks publishing; a
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,15 +65,37 @@ def check_unique_keys_for(b: Build) -> DataFrame:
     return out
 
 
-def check_not_null_for(b: Build) -> DataFrame:
-    parts = [
-        checks.count_violations(_table(b, t), F.col(c).isNull(), name, sev)
-        for name, sev, t, c in NOT_NULL
+def not_null_rules() -> dict[str, list]:
+    """By table, the rules that count nulls."""
+    rules: dict[str, list] = {}
+    for name, severity, table, column in NOT_NULL:
+        rules.setdefault(table, []).append((name, severity, F.col(column).isNull()))
+    return rules
+
+
+def row_rules() -> dict[str, list]:
+    """By table, every check of the report that judges rows one by one."""
+    rules = not_null_rules()
+    for name, table, column, accepted in ACCEPTED:
+        rules.setdefault(table, []).append((name, "error", checks.unaccepted(column, accepted)))
+    rules["latest"] = [
+        ("headcount_outlier", "warn", F.col("is_headcount_outlier")),
+        ("churn_value_outlier", "warn", F.col("is_churn_value_outlier")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rules["fact"] += [
+        ("check_missing_months", "warn", F.col("reporting_status") == F.lit("missing")),
+        ("check_values_match_status", "error", checks.contradicts_status()),
+    ]
+    return rules
+
+
+def count_rules(b: Build, rules: dict[str, list]) -> DataFrame:
+    """One row per rule; each table is read once for all its rules."""
+    return reduce(DataFrame.unionByName, (checks.count_violations(_table(b, t), r) for t, r in rules.items()))
+
+
+def check_not_null_for(b: Build) -> DataFrame:
+    return count_rules(b, not_null_rules())
 
 
 def check_accepted_values_for(b: Build) -> DataFrame:
@@ -132,25 +156,17 @@ def check_value_rules_for(b: Build) -> DataFrame:
         (F.col("revenue") < 0) | (F.col("arr") < 0) | (F.col("gross_churn_pct") < 0) | (F.col("headcount") < 0)
     )
     rules = [
-        ("rate_positive", b.rates, F.col("rate") <= F.lit(0.0)),
-        ("metrics_non_negative", b.versions, metric_negative),
-        ("period_valid", b.submissions, F.col("is_period_under_query")),
+        (b.rates, [("rate_positive", F.col("rate") <= F.lit(0.0))]),
+        (b.versions, [("metrics_non_negative", metric_negative), ("period_valid", F.col("is_period_under_query"))]),
         (
-            "exit_date_iff_exited",
             b.companies,
-            (exited & F.col("exit_date").isNull()) | (~exited & F.col("exit_date").isNotNull()),
+            [("exit_date_iff_exited", (exited & F.col("exit_date").isNull()) | (~exited & F.col("exit_date").isNotNull()))],
         ),
-        ("currency_matches_master", latest_vs_master, F.col("currency") != F.col("_m_ccy")),
-        ("rate_coverage", b.latest, F.col("fx_rate").isNull()),
-    ]
-    parts = [
-        df.agg(count_when(cond).alias("violations")).select(F.lit(name).alias("rule"), "violations")
-        for name, df, cond in rules
+        (latest_vs_master, [("currency_matches_master", F.col("currency") != F.col("_m_ccy"))]),
+        (b.latest, [("rate_coverage", F.col("fx_rate").isNull())]),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counted = (checks.count_violations(df, [(name, "error", cond) for name, cond in group]) for df, group in rules)
+    return reduce(DataFrame.unionByName, counted).select(F.col("check_name").alias("rule"), "violations")
 
 
 def check_rollup_against_fact_for(b: Build) -> DataFrame:
@@ -241,26 +257,14 @@ def _per_name(spark: SparkSession, df: DataFrame, names: list[str], severity: st
 def quality_report_for(spark: SparkSession, b: Build) -> DataFrame:
     """One row per check: check_name, severity, violations, outcome."""
     parts = [
+        count_rules(b, row_rules()),
         _per_name(
             spark, check_unique_keys_for(b), [n for n, _, _ in UNIQUE_KEYS], "error", F.count(F.lit(1))
         ),
-        check_not_null_for(b),
-        _per_name(
-            spark, check_accepted_values_for(b), [n for n, _, _, _ in ACCEPTED], "error", F.sum("rows")
-        ),
         _counted(check_company_references_for(b), "check_company_references", "error"),
-        _per_name(
-            spark,
-            check_outlier_flags_for(b),
-            ["headcount_outlier", "churn_value_outlier"],
-            "warn",
-            F.count(F.lit(1)),
-        ),
-        _counted(check_missing_months_for(b), "check_missing_months", "warn"),
         _counted(check_spine_covered_for(b), "check_spine_covered", "error"),
         _counted(check_rollup_reconciles_for(b), "check_rollup_reconciles", "error"),
         _counted(check_rate_moves_for(b), "check_rate_moves", "error"),
-        _counted(check_values_match_status_for(b), "check_values_match_status", "error"),
         check_code_format_for(b)
         .agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations"))
         .select(F.lit("check_code_format").alias("check_name"), F.lit("warn").alias("severity"), "violations"),
@@ -305,17 +309,17 @@ def publish_marts_for(spark: SparkSession, b: Build, marts: Runs) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Error check: key values that occur more than once in stages that must be unique."""
-    return check_unique_keys_for(Build.from_folder(spark, folder))
+    return check_unique_keys_for(Build.from_folder(spark, folder).materialise())
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Null counts of ids, codes, rates, resolved ids, statuses and inferred currency."""
-    return check_not_null_for(Build.from_folder(spark, folder))
+    return check_not_null_for(Build.from_folder(spark, folder).materialise(("staged", "versions", "fact")))
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """Error check: statuses and currencies outside their accepted values."""
-    return check_accepted_values_for(Build.from_folder(spark, folder))
+    return check_accepted_values_for(Build.from_folder(spark, folder).materialise(("staged", "fact")))
 
 
 def check_company_references(spark: SparkSession, folder: str) -> DataFrame:
@@ -365,12 +369,12 @@ def check_duplicate_overrides(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_value_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Row rules with their violation counts."""
-    return check_value_rules_for(Build.from_folder(spark, folder))
+    return check_value_rules_for(Build.from_folder(spark, folder).materialise(("versions", "latest")))
 
 
 def check_rollup_against_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-check of roll-up rows against sums recomputed from the fact."""
-    return check_rollup_against_fact_for(Build.from_folder(spark, folder))
+    return check_rollup_against_fact_for(Build.from_folder(spark, folder).materialise(("fact", "rollup")))
 
 
 def enforce_mart_schema(spark: SparkSession, folder: str) -> DataFrame:

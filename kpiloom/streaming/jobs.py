@@ -20,6 +20,7 @@ from kpiloom.sources import tables
 from kpiloom.sources.storage import exists, is_folder, job_path
 from kpiloom.sources.tables import Inputs
 from kpiloom.streaming.latest import LATEST_VERSION_COLUMNS, LatestVersionStore
+from kpiloom.streaming.overdue import OverdueMonths
 from kpiloom.streaming.tables import BUCKET, KeyedTable, bucket_of
 
 
@@ -158,3 +159,15 @@ def stream_company_month_fact(spark: SparkSession, folder: str) -> DataFrame:
 
     run_until_caught_up(table_stream(spark, folder, "kpi_submissions"), each, f"{root}/checkpoint")
     return store.fact().select(*fact.FACT_COLUMNS)
+
+
+def stream_overdue_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Every company-month that fell overdue, with alerts raised and closed as submissions stream in."""
+    root = job_path(spark, "stream_overdue", folder)
+    store = OverdueMonths(spark, f"{root}/store", Inputs.from_folder(spark, folder))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        store.apply_batch(tables.conform(batch, "kpi_submissions"), batch_id)
+
+    run_until_caught_up(table_stream(spark, folder, "kpi_submissions"), each, f"{root}/checkpoint")
+    return store.overdue()

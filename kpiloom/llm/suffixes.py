@@ -30,6 +30,10 @@ GRAM = 16
 BLOCK_BYTES = 1 << 21  # how much text a task hashes or sorts at once
 CROWDED = 1000  # stretches of one anchor whose text is compared by sorting, at most
 
+# A document is known by its id and a hash of its text, so that rows which share an id are kept apart.
+DOCUMENT = ["doc_id", "version"]
+PLACE = [*DOCUMENT, "start", "n"]
+
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 MASK = (1 << 64) - 1
@@ -97,15 +101,15 @@ def repeats(key: np.ndarray, text: np.ndarray, doc: np.ndarray) -> tuple[np.ndar
     return order, d > d[np.nonzero(group)[0]][np.cumsum(group) - 1] if len(k) else np.zeros(0, bool)
 
 
-def blocks(docs: Iterator[pd.DataFrame]) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
+def blocks(docs: Iterator[pd.DataFrame]) -> Iterator[tuple[list[tuple[int, int]], list[int], list[bytes]]]:
     """Texts as bytes in blocks of a bounded size; longer ones are cut so that no string of 50 is lost."""
     ids, offsets, pieces, held = [], [], [], 0
     for batch in docs:
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
+        for doc_id, version, text in zip(batch["doc_id"], batch["version"], batch["text"]):
             data = (text or "").encode("utf-8", "surrogatepass")
             for start in range(0, max(1, len(data) - LENGTH + 1), BLOCK_BYTES):
                 piece = data[start : start + BLOCK_BYTES + LENGTH - 1]
-                ids.append(int(doc_id))
+                ids.append((int(doc_id), int(version)))
                 offsets.append(start)
                 pieces.append(piece)
                 held += len(piece)
@@ -117,15 +121,16 @@ def blocks(docs: Iterator[pd.DataFrame]) -> Iterator[tuple[list[int], list[int],
 
 
 def find_stretches(docs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Stretches as (key, text, doc_id, start, n); those repeated within a block are settled and get no key."""
+    """Stretches as (key, text, doc_id, version, start, n); those repeated within a block are settled and get no key."""
     for ids, offsets, pieces in blocks(docs):
         number, start, count, key, text = stretches(pieces)
-        doc = np.array(ids, np.int64)[number]
+        doc, version = np.array(ids, np.int64)[number].T
         start = start + np.array(offsets, np.int64)[number]
         order, repeated = repeats(key, text, doc)
         rows = pd.DataFrame({
             "key": pd.array(key[order].view(np.int64), "Int64"), "text": text[order].view(np.int64),
-            "doc_id": doc[order], "start": start[order].astype(np.int32), "n": count[order].astype(np.int16),
+            "doc_id": doc[order], "version": version[order].astype(np.int32), "start": start[order].astype(np.int32),
+            "n": count[order].astype(np.int16),
         })
         rows.loc[repeated, "key"] = pd.NA
         rows.loc[repeated, "text"] = 0
@@ -139,7 +144,7 @@ def settle(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return
     rows = pd.concat(rows, ignore_index=True)
     known = rows["key"].isna().to_numpy()
-    yield rows.loc[known, ["doc_id", "start", "n", "key"]].assign(crowded=False)
+    yield rows.loc[known, [*PLACE, "key"]].assign(crowded=False)
     rows = rows[~known]
     key, text = rows["key"].to_numpy(np.int64), rows["text"].to_numpy()
     order, repeated = repeats(key, text, rows["doc_id"].to_numpy())
@@ -152,7 +157,7 @@ def settle(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return
     several = np.minimum.reduceat(text, starts) != np.maximum.reduceat(text, starts)
     several &= np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts)
-    out = rows[["doc_id", "start", "n", "key"]].copy()
+    out = rows[[*PLACE, "key"]].copy()
     out["crowded"] = np.bincount(group, ~repeated)[group] > CROWDED
     out.loc[repeated, "key"] = pd.NA
     yield out[repeated | several[group]]
@@ -162,15 +167,15 @@ def with_text(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The open stretches of documents with their text; crowded ones as single starts with the hash of their 50 bytes."""
     for batch in batches:
         rows = []
-        for doc_id, text, stretch in zip(batch["doc_id"], batch["text"], batch["open"]):
+        for doc_id, version, text, stretch in zip(*(batch[c] for c in ("doc_id", "version", "text", "open"))):
             if stretch is None:
                 continue
             data = text.encode("utf-8", "surrogatepass")
             rows += [
-                (s["key"], doc_id, s["start"], s["n"], data[s["start"] : s["start"] + s["n"] + LENGTH - 1], s["crowded"])
+                (s["key"], doc_id, version, s["start"], s["n"], data[s["start"] : s["start"] + s["n"] + LENGTH - 1], s["crowded"])
                 for s in stretch
             ]
-        part = pd.DataFrame(rows, columns=["key", "doc_id", "start", "n", "text", "crowded"])
+        part = pd.DataFrame(rows, columns=["key", *PLACE, "text", "crowded"])
         crowded = part.pop("crowded").to_numpy(bool)
         whole = part[~crowded].assign(hash=pd.array([pd.NA] * int((~crowded).sum()), "Int64"))
         yield whole.assign(anchor=anchors(whole["text"]))
@@ -181,7 +186,7 @@ def with_text(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             place = (np.cumsum(sizes) - sizes)[row] + offset
             hashes = mixed(PrefixHashes(b"".join(part["text"])).of(place, place + LENGTH))
-            single = part[["key", "doc_id", "start"]].iloc[row]
+            single = part[["key", "doc_id", "version", "start"]].iloc[row]
             yield single.assign(
                 start=single["start"].to_numpy() + offset, n=1, text=None, hash=pd.array(hashes.view(np.int64), "Int64"), anchor=0
             )
@@ -222,7 +227,7 @@ def sorted_suffixes(text: bytes, starts: np.ndarray, lengths: np.ndarray, group:
 
 
 def compare_texts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of stretches with their text, the starts whose 50 bytes an earlier document holds, as (doc_id, start, n)."""
+    """Of stretches with their text, the starts whose 50 bytes an earlier document holds, as (doc_id, version, start, n)."""
     rows = list(parts)
     if not rows:
         return
@@ -230,7 +235,7 @@ def compare_texts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     single = rows["hash"].notna()
     hashed, rows = rows[single], rows[~single].sort_values("key", kind="stable")
     order, repeated = repeats(*(hashed[c].to_numpy(np.int64) for c in ("key", "hash", "doc_id")))
-    yield hashed.iloc[order[repeated]][["doc_id", "start", "n"]]
+    yield hashed.iloc[order[repeated]][PLACE]
     if len(rows):
         # Whole anchors at a time, up to about a block of text.
         part = rows["text"].map(len).cumsum().groupby(rows["key"]).transform("first") // BLOCK_BYTES
@@ -240,7 +245,7 @@ def compare_texts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def compare_by_sorting(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
     """The same for all stretches of some anchors, by their sorted suffixes."""
-    doc, start, n = (rows[c].to_numpy(np.int64) for c in ("doc_id", "start", "n"))
+    doc, version, start, n = (rows[c].to_numpy(np.int64) for c in PLACE)
     anchor, group = rows["anchor"].to_numpy(np.int64), rows["key"].to_numpy()
     sizes = rows["text"].map(len).to_numpy(np.int64)
     begin = np.cumsum(sizes) - sizes
@@ -258,7 +263,7 @@ def compare_by_sorting(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         order, repeated = repeats(ahead[here], behind[here], doc[here])
         found = here[order][repeated]
         yield pd.DataFrame({
-            "doc_id": doc[found], "start": (start[found] + anchor[found] - back).astype(np.int32), "n": np.int16(1),
+            "doc_id": doc[found], "version": version[found].astype(np.int32), "start": (start[found] + anchor[found] - back).astype(np.int32), "n": np.int16(1),
         })
 
 
@@ -269,33 +274,34 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     a document with a smaller doc_id; strings never cross documents and are
     judged on the texts as given. Returns ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (runs of removed bytes), ``kept`` (the remaining
-    bytes) and ``kept_sha256``. Null texts count as empty. Documents without an
-    id neither lose nor cause anything.
+    bytes) and ``kept_sha256``. Null texts count as empty. Rows that share an id
+    are one document to others, but each loses only what its own text repeats.
+    Documents without an id neither lose nor cause anything.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", F.hash("text").alias("version"), "text")
     known = texts.where("doc_id is not null")
-    found = known.mapInPandas(find_stretches, "key long, text long, doc_id long, start int, n short")
+    found = known.mapInPandas(find_stretches, "key long, text long, doc_id long, version int, start int, n short")
     meeting = F.coalesce("key", F.xxhash64("doc_id", "start"))
     path = new_run_path(spark, "repeats")
-    found.repartition(meeting).mapInPandas(settle, "doc_id long, start int, n short, key long, crowded boolean").write.parquet(path)
+    found.repartition(meeting).mapInPandas(settle, "doc_id long, version int, start int, n short, key long, crowded boolean").write.parquet(path)
     settled = spark.read.parquet(path)
 
     open_stretches = (
         settled.where("key is not null")
-        .groupBy("doc_id")
+        .groupBy(*DOCUMENT)
         .agg(F.collect_list(F.struct("start", "n", "key", "crowded")).alias("open"))
     )
 
     compared = (
-        texts.join(open_stretches, "doc_id", "left")
-        .mapInPandas(with_text, "key long, doc_id long, start int, n short, text binary, hash long, anchor short")
+        texts.join(open_stretches, DOCUMENT, "left")
+        .mapInPandas(with_text, "key long, doc_id long, version int, start int, n short, text binary, hash long, anchor short")
         .repartition("key", "hash")
-        .mapInPandas(compare_texts, "doc_id long, start int, n short")
+        .mapInPandas(compare_texts, "doc_id long, version int, start int, n short")
     )
     repeated = (
-        settled.where("key is null").select("doc_id", "start", "n").unionByName(compared)
-        .groupBy("doc_id")
+        settled.where("key is null").select(*PLACE).unionByName(compared)
+        .groupBy(*DOCUMENT)
         .agg(F.collect_list(F.struct("start", "n")).alias("repeated"))
     )
 
@@ -317,7 +323,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             rows.append((len(data), removed, spans, kept, hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
-    return texts.join(repeated, "doc_id", "left").select("doc_id", cut("text", "repeated").alias("r")).select("doc_id", "r.*")
+    return texts.join(repeated, DOCUMENT, "left").select("doc_id", cut("text", "repeated").alias("r")).select("doc_id", "r.*")
 
 
 def anchors(texts: pd.Series) -> np.ndarray:

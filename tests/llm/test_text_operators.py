@@ -120,7 +120,7 @@ def test_a_passage_found_everywhere_is_compared_in_small_groups(spark):
 
     passage = noise() + noise()
     texts = [noise() + passage + noise() for _ in range(3 * CROWDED)]
-    docs = pd.DataFrame({"doc_id": range(len(texts)), "text": texts})
+    docs = pd.DataFrame({"doc_id": range(len(texts)), "version": 0, "text": texts})
     settled = pd.concat(settle(find_stretches([docs])))
     still_open = settled[settled["key"].notna()]
     docs["open"] = docs["doc_id"].map({i: rows.to_dict("records") for i, rows in still_open.groupby("doc_id")})
@@ -132,6 +132,15 @@ def test_a_passage_found_everywhere_is_compared_in_small_groups(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == without_repeats(texts)
 
 
+def test_repeats_where_ids_repeat_or_are_missing(spark):
+    a, b = "first text " + "abcde" * 15, "another, " + "vwxyz" * 20
+    rows = [(1, a), (1, b), (2, b), (2, a), (2, a), (2, None), (None, a)]
+    result = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in result) == sorted(
+        [(0, len(a), 0), (1, len(a), 0), (1, len(b), 0), (2, len(b), len(b)), (2, len(a), len(a)), (2, len(a), len(a)), (2, 0, 0)]
+    )
+
+
 # --- personal data (all invented)
 
 PERSONAL = [

@@ -294,7 +294,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     )
 
     compared = (
-        texts.join(open_stretches, DOCUMENT)
+        texts.join(open_stretches, DOCUMENT, "left")
+        .withColumn("text", F.when(F.col("open").isNotNull(), F.col("text")))
         .mapInPandas(with_text, "key long, doc_id long, version int, start int, n short, text binary, hash long, anchor short")
         .repartition("key", "hash")
         .mapInPandas(compare_texts, "doc_id long, version int, start int, n short")

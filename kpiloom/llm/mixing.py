@@ -133,13 +133,29 @@ def tempered_weight(temperature: float, slots: int) -> Column:
     return F.greatest(F.lit(1), F.round(slots * size / F.sum(size).over(Window.partitionBy()))).cast("bigint")
 
 
-def mix(docs: DataFrame, block_rows: int = 64, temperature: float = 2.0, slots: int = 100) -> DataFrame:
+def given_weight(weights: dict[str, int]) -> Column:
+    """The weight set for a source; 1 for those without one, a null source among them."""
+    if any(weight < 1 for weight in weights.values()):
+        raise ValueError("weights must be whole numbers from 1")
+    source = F.col("source_key.source")
+    chosen = [F.when(source == name, F.lit(weight)) for name, weight in weights.items()]
+    return F.coalesce(*chosen, F.lit(1)).cast("bigint")
+
+
+def mix(
+    docs: DataFrame,
+    block_rows: int = 64,
+    temperature: float = 2.0,
+    slots: int = 100,
+    weights: dict[str, int] | None = None,
+) -> DataFrame:
     """Every document with its place in the mixture.
 
     Returns ``row`` (all columns of ``docs``), ``weight`` of its source, ``slot``
     of its block and ``position``, which orders the documents. Weights are
-    tempered document counts, so large sources give way to small ones. Within a
-    source the order is random but repeatable. A null source is a source of its
+    tempered document counts, so large sources give way to small ones, unless
+    ``weights`` sets them: blocks per round of as many slots as all weights add
+    up to, 1 for sources that it does not name. Within a source the order is random but repeatable. A null source is a source of its
     own; an empty table gives an empty result.
 
     Documents are numbered within their source in two steps, inside random
@@ -159,7 +175,7 @@ def mix(docs: DataFrame, block_rows: int = 64, temperature: float = 2.0, slots:
     before = Window.partitionBy("source_key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sources = sizes.groupBy("source_key").agg(F.sum("n").alias("n")).select(
         "source_key",
-        tempered_weight(temperature, slots).alias("weight"),
+        (given_weight(weights) if weights else tempered_weight(temperature, slots)).alias("weight"),
         F.ceil(F.col("n") / block_rows).cast("bigint").alias("blocks"),
     )
     offsets = (

@@ -121,11 +121,17 @@ class Codec:
         return [*ends, len(text)]
 
     def transfer(self, text: str, enter: list[int], leave: list[int], cut: int) -> list[dict]:
-        """The matrix of the chunk that ends at ``cut`` of ``text``, which runs on past it."""
-        entries = []
+        """The matrix of the chunk that ends at ``cut`` of ``text``, which runs on past it.
+
+        In a run of one character most entries hold the same stretch, which is encoded once.
+        """
+        entries, encoded = [], {}
         for i in enter:
             for o in leave:
-                ids = self.pieces(text[i : cut + o])
+                stretch = text[i : cut + o]
+                if stretch not in encoded:
+                    encoded[stretch] = self.pieces(stretch)
+                ids = encoded[stretch]
                 if not len(ids) or (o and len(self.texts[ids[-1]]) <= o):
                     continue
                 entries.append({"enter": i, "leave": o, "ids": ids})

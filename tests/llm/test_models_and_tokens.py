@@ -11,7 +11,7 @@ import sentencepiece
 from kpiloom.llm.components import connected_components
 from kpiloom.llm.mixing import mix, mixed_documents
 from kpiloom.llm.packing import best_fit_decreasing, pack, read_ranks, tokenizer
-from kpiloom.llm.sentencepieces import decode, encode, read_model
+from kpiloom.llm.sentencepieces import Codec, decode, default_model, encode, read_model
 from kpiloom.llm.toxicity import fit_toxicity, remove_toxic
 from kpiloom.llm.vectors import audited_recall, near_duplicate_vectors
 
@@ -76,9 +76,34 @@ def test_sources_stay_within_one_block_of_their_share(spark):
     assert mix(docs.where("false")).count() == 0
 
 
+def test_sources_follow_the_weights_set_for_them(spark):
+    rows = [(i, s) for i, s in enumerate(["a"] * 60 + ["b"] * 60 + [None] * 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string")
+    placed = sorted(mix(docs, block_rows=1, weights={"a": 3, "b": 2}).collect(), key=lambda r: r.position)
+    assert len(placed) == 180
+    for n in range(1, 61):  # until the first source ends, each is less than a block from its share
+        taken = [r.row.source for r in placed[:n]]
+        assert all(abs(taken.count(source) - n * weight / 6) < 1 for source, weight in [("a", 3), ("b", 2), (None, 1)])
+    with pytest.raises(ValueError):
+        mix(docs, weights={"a": 0})
+
+
 # --- sentence pieces
 
 
+def test_long_white_space_is_encoded_once_for_each_length():
+    text = " " * 200_000
+    c = Codec(open(default_model(), "rb").read())
+    ends, parts, start, enter, calls = c.cuts(text, 32_768), [], 0, [0], []
+    pieces, c.pieces = c.pieces, lambda stretch: calls.append(stretch) or pieces(stretch)
+    for end in ends:
+        leave = c.reaches(text, end) if end < len(text) else [0]
+        parts.append(c.transfer(text[start : end + leave[-1]], enter, leave, end - start))
+        start, enter = end, leave
+    assert c.combine(parts).tolist() == pieces(text).tolist()
+    assert len(calls) <= 2 * c.longest * len(ends)
+
+
 def test_pieces_are_the_librarys_and_restore_the_text(spark):
     random.seed(2)
     texts = [None, "", " ", "▁a▁", "x\r\n y", "日本語" * 900, "aaaa" * 900, " " * 3000 + "x", "a  b   c " * 300]

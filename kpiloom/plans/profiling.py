@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kpiloom.operators import profile, proposals
+from kpiloom.operators.dependencies import value_rules
 from kpiloom.plans.build import Build
+from kpiloom.session import new_run_path
+from kpiloom.sources.tables import SCHEMAS, SOURCE_COLUMNS, read_table
 
 # Profiling thresholds: a rate move or headcount move worth a look, the churn
 # median below which churn is probably a fraction, the expected receipt window
@@ -123,3 +128,17 @@ def propose_aliases(spark: SparkSession, folder: str) -> DataFrame:
     """Every code that resolves to no company, with the companies it may belong to."""
     b = _b(spark, folder)
     return proposals.propose_aliases(b.staged, b.companies, b.inputs.code_aliases)
+
+
+def propose_value_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of the raw tables that nearly always determine another, with the exceptions, as proposals for new checks.
+
+    Submissions are searched over the columns that companies deliver.
+    """
+    found = []
+    for name in ("kpi_submissions", "portfolio_companies", "fx_rates"):
+        columns = SOURCE_COLUMNS if name == "kpi_submissions" else [column for column, _ in SCHEMAS[name]]
+        stored = new_run_path(spark, "rules", name)
+        read_table(spark, folder, name).select(*columns).distinct().write.parquet(stored)
+        found.append(value_rules(spark.read.parquet(stored)).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, found)

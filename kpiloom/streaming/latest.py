@@ -65,8 +65,7 @@ class LatestVersionStore:
 
     def _rank(self, staged: DataFrame) -> DataFrame:
         each = staged.withColumn(COPIES, F.explode(F.sequence(F.lit(1), COPIES))).drop(COPIES, BUCKET)
-        ranked = versions.version_submissions(each, self.companies)
-        return versions.latest_versions(ranked).withColumn(BUCKET, bucket_of("company_id", self.buckets))
+        return versions.newest_versions(each, self.companies).withColumn(BUCKET, bucket_of("company_id", self.buckets))
 
     def committed(self, batch: str) -> bool:
         return self.latest_table.committed(batch)

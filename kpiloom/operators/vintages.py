@@ -102,15 +102,15 @@ def rollup_vintages(spans: DataFrame, spine: DataFrame, closes: list[dt.date]) -
         F.coalesce(F.sum("companies_reported"), F.lit(0)).alias("companies_reported"),
         *(F.sum(c).alias(c) for c in TOTALS[1:]),
     )
+    last = F.max(F.when(F.col("close") == len(closes) - 1, F.struct(*TOTALS)))
+    per_close = per_close.withColumn("last", last.over(Window.partitionBy("period_month", "fund", "whole")))
     nodes = per_close.select(
-        "close", "period_month", "companies_expected", *TOTALS,
+        "close", "period_month", "companies_expected", *TOTALS, *(F.col(f"last.{c}").alias(f"{c}_final") for c in TOTALS),
         F.when(F.col("whole") == 1, "portfolio").otherwise("fund").alias("node_type"),
         F.coalesce("fund", F.lit("Portfolio")).alias("node_name"),
     )
-    node = ["period_month", "node_type", "node_name"]
-    last = nodes.filter(F.col("close") == len(closes) - 1).select(*node, *(F.col(c).alias(f"{c}_final") for c in TOTALS))
     days = F.array(*(F.lit(day) for day in closes))
-    return nodes.join(last, node).withColumn("closed_on", days[F.col("close")]).select(*VINTAGE_COLUMNS)
+    return nodes.withColumn("closed_on", days[F.col("close")]).select(*VINTAGE_COLUMNS)
 
 
 def trace_figures(fact: DataFrame, latest: DataFrame, submissions: DataFrame) -> DataFrame:

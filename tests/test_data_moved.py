@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import fixtures
 import pytest
+from pyspark.sql import functions as F
 from test_streaming import same
 
+from kpiloom.operators.spine import expected_months
 from kpiloom.operators.versions import latest_versions, newest_versions
 from kpiloom.plans.build import Build
 
@@ -25,3 +27,9 @@ def test_newest_versions_are_found_without_ranking_all(build):
     assert same(newest.select(*ranked.columns), ranked)
     assert "hashpartitioning(_class" not in plan(Build(build.inputs, build.params).latest)
     assert plan(newest).count("Exchange hashpartitioning") < plan(ranked).count("Exchange hashpartitioning")
+
+
+def test_expected_months_are_not_sent_whole_to_every_task(build):
+    months = expected_months(build.companies, build.params)
+    figures = build.inputs.companies.select("company_id", F.trunc("investment_date", "month").alias("period_month"))
+    assert "BroadcastHashJoin" not in plan(months.join(figures, ["company_id", "period_month"]))

@@ -130,12 +130,12 @@ def trace_figures(fact: DataFrame, latest: DataFrame, submissions: DataFrame) ->
     landed = submissions.select(
         F.struct(*source).alias("row"), F.struct("loaded_at", "file_name", "file_row").alias("copy")
     )
-    first = landed.groupBy("row").agg(F.min("copy").alias("first_copy"))
     figures = fact.filter(F.col("source_extract_date").isNotNull()).select(
         "company_id", F.col("period_month").alias("month"), "fund", "arr_local", "fx_rate", "arr_gbp", "dq_flags"
     )
-    traced = figures.join(origin, ["company_id", "month"]).join(first, "row").join(landed, "row")
-    return traced.select(
+    traced = figures.join(origin, ["company_id", "month"]).join(landed, "row")
+    first_copy = F.min("copy").over(Window.partitionBy("company_id", "month"))
+    return traced.withColumn("first_copy", first_copy).select(
         "company_id", F.col("month").alias("period_month"), "fund", "copy.file_name", "copy.file_row", "copy.loaded_at",
         (F.col("copy") == F.col("first_copy")).alias("is_first_copy"),
         F.col("row.company_code").alias("raw_company_code"), F.col("row.arr").alias("raw_arr"),

@@ -50,7 +50,7 @@ def rollup_vintages(spark: SparkSession, folder: str) -> DataFrame:
 
 def trace_figures(spark: SparkSession, folder: str) -> DataFrame:
     """Every published company figure with the landed file rows behind it."""
-    b = Build.from_folder(spark, folder)
+    b = Build.from_folder(spark, folder).materialise(["latest"])
     return vintages.trace_figures(b.fact, b.latest, b.inputs.submissions)
 
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 import fixtures
 import pytest
 from pyspark.sql import functions as F
-from test_streaming import same
+from test_streaming import folder_with, same
 
 from kpiloom.operators.spine import expected_months
 from kpiloom.operators.versions import latest_versions, newest_versions
 from kpiloom.plans.build import Build
+from kpiloom.plans.history import trace_figures
 
 
 @pytest.fixture(scope="module")
@@ -33,3 +34,9 @@ def test_expected_months_are_not_sent_whole_to_every_task(build):
     months = expected_months(build.companies, build.params)
     figures = build.inputs.companies.select("company_id", F.trunc("investment_date", "month").alias("period_month"))
     assert "BroadcastHashJoin" not in plan(months.join(figures, ["company_id", "period_month"]))
+
+
+def test_tracing_reads_the_landed_rows_once(spark, tmp_path):
+    traced = trace_figures(spark, folder_with(tmp_path, [fixtures.SUBMISSIONS]))
+    assert plan(traced).count("FileScan parquet [company_code#") == 1
+    assert traced.filter("is_first_copy").count() == traced.select("company_id", "period_month").distinct().count() > 0

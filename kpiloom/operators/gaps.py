@@ -7,7 +7,8 @@ one or two such amounts that add up to the gap.
 
 Pairs are found by meeting in the middle: what an amount leaves of the gap is
 looked up among the amounts, with an equality join, so work grows with the rows
-and not with their pairs. Beyond two rows chance combinations outnumber real
+and not with their pairs. Only gaps that no single row explains are searched so,
+and of a pair the smaller amount looks for the larger one. Beyond two rows chance combinations outnumber real
 ones, and such a gap is reported as unexplained.
 """
 
@@ -16,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 NODE = ["period_month", "node_type", "node_name"]
-ROWS = "array<struct<rank:int,company_id:string,cause:string,effect:bigint>>"
+ROWS = "array<struct<rank:int,company_id:string,effect:bigint>>"
+CELL = 16  # widths of tolerance in a cell of amounts that are compared with one another
 UNIT = 1000  # amounts sent in thousands, or in full where thousands are usual
 
 
@@ -44,8 +46,8 @@ def possible_slips(fact: DataFrame, metric: str) -> DataFrame:
     published = F.coalesce(F.col(f"{metric}_gbp"), F.lit(0.0))
     options = F.array(
         *[
-            F.struct(F.lit(rank), F.col("company_id"), F.lit(cause), pence(value - published))
-            for rank, (cause, value) in enumerate(slips(metric))
+            F.struct(F.lit(rank), F.col("company_id"), pence(value - published))
+            for rank, (_, value) in enumerate(slips(metric))
         ]
     ).cast(ROWS)
     nodes = F.array(
@@ -57,10 +59,13 @@ def possible_slips(fact: DataFrame, metric: str) -> DataFrame:
     return rows.select("period_month", "node.*", F.inline("options"))
 
 
+def cell(amount: Column, width: int) -> Column:
+    return F.floor(amount / (CELL * width))
+
+
 def near(amount: Column, width: int) -> Column:
-    """The cells of ``width`` that hold everything within ``width`` of an amount."""
-    cell = F.floor(amount / width)
-    return F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell")
+    """The cells that hold everything within ``width`` of an amount: mostly one."""
+    return F.explode(F.sequence(cell(amount - width, width), cell(amount + width, width))).alias("cell")
 
 
 def explain_total_gaps(
@@ -88,20 +93,23 @@ def explain_total_gaps(
         .where(F.abs("gap") > width)
     )
     # Equal amounts stand for one another; two companies are kept, as a pair needs different ones.
-    member = F.struct("rank", "company_id", "cause")
+    member = F.struct("rank", "company_id")
     amounts = (
         possible_slips(fact, metric)
         .where(F.abs("effect") > 0)
-        .groupBy(*NODE, "effect")
+        .join(F.broadcast(gaps.select(*NODE, "gap")), NODE)
+        .groupBy(*NODE, "gap", "effect")
         .agg(F.min(member).alias("first"), F.min_by(member, F.struct("company_id", "rank")).alias("low"),
              F.max_by(member, F.struct("company_id", -F.col("rank"))).alias("high"))
-        .join(gaps.select(*NODE, "gap"), NODE)
     )
     fits = F.abs(F.col("gap") - F.col("sum")) <= width
-    one = amounts.select(*NODE, "gap", F.col("effect").alias("sum"), F.array(F.struct("first.*", "effect")).cast(ROWS).alias("rows"))
+    one = amounts.select(*NODE, "gap", F.col("effect").alias("sum"), F.array(F.struct("first.*", "effect")).cast(ROWS).alias("rows")).where(fits)
 
-    left = amounts.select(*NODE, "gap", F.struct("effect", "first", "low", "high").alias("a"), near(F.col("gap") - F.col("effect"), width))
-    right = amounts.select(*NODE, F.struct("effect", "first", "low", "high").alias("b"), F.floor(F.col("effect") / width).alias("cell"))
+    unexplained = amounts.join(F.broadcast(one.select(*NODE).distinct()), NODE, "left_anti")
+    left = unexplained.where(2 * F.col("effect") <= F.col("gap") + width).select(*NODE, "gap", F.struct("effect", "first", "low", "high").alias("a"), near(F.col("gap") - F.col("effect"), width))
+    right = unexplained.where(2 * F.col("effect") >= F.col("gap") - width).select(
+        *NODE, F.struct("effect", "first", "low", "high").alias("b"), cell(F.col("effect"), width).alias("cell")
+    )
     choices = [(x, y) for x in ("first", "low", "high") for y in ("first", "low", "high")]
     different = F.coalesce(
         *[
@@ -131,6 +139,7 @@ def explain_total_gaps(
         F.min_by("rows", "order").alias("rows"), F.count("*").alias("ways")
     )
     best = by_size.groupBy(*NODE).agg(F.min_by(F.struct("rows", "ways"), "size").alias("best"))
+    causes = F.array(*(F.lit(cause) for cause, _ in slips(metric)))
     return gaps.join(best, NODE, "left").select(
         *NODE,
         "published_total",
@@ -139,5 +148,5 @@ def explain_total_gaps(
         F.explode_outer("best.rows").alias("row"),
         (F.col("best.ways") - 1).alias("other_ways"),
     ).select(
-        *NODE, "published_total", "other_total", "gap", "row.company_id", "row.cause", (F.col("row.effect") / 100).alias("effect"), "other_ways"
+        *NODE, "published_total", "other_total", "gap", "row.company_id", F.get(causes, F.col("row.rank")).alias("cause"), (F.col("row.effect") / 100).alias("effect"), "other_ways"
     )

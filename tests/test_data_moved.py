@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from test_streaming import folder_with, same
 
+from kpiloom.operators import gaps
 from kpiloom.operators.spine import expected_months
 from kpiloom.operators.versions import latest_versions, newest_versions
 from kpiloom.plans.build import Build
@@ -40,3 +41,13 @@ def test_tracing_reads_the_landed_rows_once(spark, tmp_path):
     traced = trace_figures(spark, folder_with(tmp_path, [fixtures.SUBMISSIONS]))
     assert plan(traced).count("FileScan parquet [company_code#") == 1
     assert traced.filter("is_first_copy").count() == traced.select("company_id", "period_month").distinct().count() > 0
+
+
+def test_an_amount_is_compared_in_about_one_cell(spark):
+    width = 5
+    amounts = spark.range(-400, 400).select(F.col("id").alias("a"))
+    near = amounts.select("a", gaps.near(F.col("a"), width))
+    assert near.count() < 1.5 * amounts.count()
+    close = amounts.crossJoin(spark.range(-width, width + 1)).select("a", (F.col("a") + F.col("id")).alias("b"))
+    found = close.withColumn("cell", gaps.cell(F.col("b"), width)).join(near, ["a", "cell"])
+    assert found.count() == close.count()

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -17,7 +19,7 @@ from kpiloom.llm.licenses import evaluate, find_licenses
 from kpiloom.llm.pii import find_pii, fit_pii, redact
 from kpiloom.llm.quality_rules import POLICIES, RULES, ablations, ledger, mask, passes
 from kpiloom.llm.simhash import keep_one_per_group, simhash_groups
-from kpiloom.llm.suffixes import CROWDED, find_stretches, remove_repeats, settle, with_text
+from kpiloom.llm.suffixes import CROWDED, find_stretches, remove_repeats, settle, sorted_suffixes, unpacked, with_text
 
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -132,6 +134,29 @@ def test_a_passage_found_everywhere_is_compared_in_small_groups(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == without_repeats(texts)
 
 
+def test_stretches_are_sent_to_each_other_in_few_bytes():
+    random.seed(8)
+    texts = ["".join(random.choices("abcdefgh ", k=1000)) for _ in range(2000)]
+    docs = pd.DataFrame({"doc_id": range(len(texts)), "version": [random.getrandbits(31) for _ in texts], "text": texts})
+    sent = pd.concat(find_stretches([docs]))
+    stretches = sum(len(unpacked(rows)) for rows in sent["rows"])
+    assert stretches > 50 * len(texts) and len(sent) < stretches / 20
+    assert len(zlib.compress(b"".join(sent["rows"]), 1)) < 24 * stretches
+
+
+def test_suffixes_are_sorted_by_their_bytes():
+    random.seed(9)
+    parts = [bytes(random.choices(b"\0\0ab\xff", k=random.randint(0, 20))) for _ in range(400)]
+    sizes = np.array([len(p) for p in parts])
+    group = np.array([random.randint(0, 3) for _ in parts])
+    order, shared = sorted_suffixes(b"".join(parts), np.cumsum(sizes) - sizes, sizes, group)
+    found = [(group[i], parts[i]) for i in order]
+    assert found == sorted(found)
+    assert shared[0] == -1
+    for (g, a), (h, b), n in zip(found, found[1:], shared[1:]):
+        assert n == (len(os.path.commonprefix([a, b])) if g == h else -1)
+
+
 def test_repeats_where_ids_repeat_or_are_missing(spark):
     a, b = "first text " + "abcde" * 15, "another, " + "vwxyz" * 20
     rows = [(1, a), (1, b), (2, b), (2, a), (2, a), (2, None), (None, a)]

@@ -17,11 +17,11 @@ from kpiloom.config import DEFAULT, Params
 from kpiloom.operators import cleanse, fact, latest, spine
 from kpiloom.plans import loading
 from kpiloom.sources import tables
-from kpiloom.sources.storage import exists, is_folder, job_path
+from kpiloom.sources.storage import is_folder, job_path
 from kpiloom.sources.tables import Inputs
 from kpiloom.streaming.latest import LATEST_VERSION_COLUMNS, LatestVersionStore
 from kpiloom.streaming.overdue import OverdueMonths
-from kpiloom.streaming.tables import BUCKET, KeyedTable, bucket_of
+from kpiloom.streaming.tables import BUCKET, KeyedTable, bucket_of, by_bucket
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -129,7 +129,7 @@ class FactStore:
         """
         if self.table.committed(batch):
             return
-        first = not exists(self.spark, self.table.data)
+        first = not self.table.current()
         self.versions.apply_batch(raw, batch)
         if first:
             touched = self.companies.select("company_id").distinct()
@@ -142,7 +142,7 @@ class FactStore:
         kept = self.table.read_buckets(touched.select(BUCKET).distinct()).join(
             touched.select("company_id"), "company_id", "left_anti"
         )
-        self.table.stage(batch, kept.unionByName(rebuilt))
+        self.table.stage(batch, by_bucket(kept.unionByName(rebuilt)))
         self.table.apply(batch)
 
     def fact(self) -> DataFrame:

@@ -3,8 +3,8 @@
 Two keyed tables under one folder: the staged versions seen so far (exact
 copies counted once, keeping the earliest landing time) and the latest version
 of each company-month. A batch of newly landed rows is staged with the same
-cleansing as the full build; only the company-months it touches are re-ranked,
-over all their versions, with the same skew-safe ranking. The final table
+cleansing as the full build; only the buckets it touches are ranked again, over
+all their versions, with the same skew-safe ranking. The final table
 therefore equals the latest versions of a full rebuild, whatever the arrival
 order, and a re-run or resumed batch changes nothing.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kpiloom.operators import cleanse, versions
 from kpiloom.sources.tables import Inputs, SOURCE_COLUMNS
-from kpiloom.streaming.tables import BUCKET, KeyedTable, bucket_of
+from kpiloom.streaming.tables import BUCKET, KeyedTable, bucket_of, by_bucket
 
 # Columns of the published latest-version table.
 LATEST_VERSION_COLUMNS = [
@@ -53,19 +53,23 @@ class LatestVersionStore:
             self.inputs.kpi_overrides,
             keep_load_time=True,
         )
-        return self._counted(staged.withColumns({COPIES: F.lit(1), BUCKET: bucket_of("company_id", self.buckets)}), F.sum)
+        return staged.withColumns({COPIES: F.lit(1), BUCKET: bucket_of("company_id", self.buckets)})
 
     @staticmethod
-    def _counted(staged: DataFrame, copies) -> DataFrame:
-        """Equal versions as one row with their number, which a repeated alias can make more than one."""
-        keys = [c for c in staged.columns if c not in ("first_loaded_at", COPIES)]
-        return staged.groupBy(*keys).agg(
-            F.min("first_loaded_at").alias("first_loaded_at"), copies(COPIES).cast("int").alias(COPIES)
-        )
+    def _merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+        """Equal versions as one row with their number, which a repeated alias can make more than one.
+
+        Versions that are stored already do not count again.
+        """
+        rows = by_bucket(stored.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True))))
+        keys = [c for c in new.columns if c not in ("first_loaded_at", COPIES)]
+        copies = F.greatest(F.sum(F.when(F.col("_new"), F.col(COPIES))), F.max(F.when(~F.col("_new"), F.col(COPIES))))
+        return rows.groupBy(*keys).agg(F.min("first_loaded_at").alias("first_loaded_at"), copies.cast("int").alias(COPIES))
 
     def _rank(self, staged: DataFrame) -> DataFrame:
         each = staged.withColumn(COPIES, F.explode(F.sequence(F.lit(1), COPIES))).drop(COPIES, BUCKET)
-        return versions.newest_versions(each, self.companies).withColumn(BUCKET, bucket_of("company_id", self.buckets))
+        newest = versions.newest_versions(each, self.companies).select(*versions.VERSION_COLUMNS)
+        return newest.withColumn(BUCKET, bucket_of("company_id", self.buckets))
 
     def committed(self, batch: str) -> bool:
         return self.latest_table.committed(batch)
@@ -78,35 +82,24 @@ class LatestVersionStore:
         """Merge one batch of landed rows.
 
         Steps: stage the batch; union with the stored versions of the touched
-        buckets and collapse copies; re-rank the touched company-months; replace
-        the touched buckets of both tables.
+        buckets and collapse copies; rank those buckets' versions; replace the
+        touched buckets of both tables.
         """
         if self.committed(batch):
             return
-        new = self._stage(raw.select(*SOURCE_COLUMNS, "loaded_at")).cache()
+        new, stored = self._stage(raw.select(*SOURCE_COLUMNS, "loaded_at")), self.staged_table.read()
+        is_first = not self.staged_table.current()
         try:
-            touched_groups = new.select(*_GROUP, BUCKET).distinct()
-            buckets = touched_groups.select(BUCKET).distinct()
-            merged = self._counted(self.staged_table.read_buckets(buckets).unionByName(new), F.max)
-            self.staged_table.stage(batch, merged)
-            stored = self.staged_table.spark.read.schema(self.staged_table.schema).parquet(
-                self.staged_table.pending(batch)
-            )
-            groups = touched_groups.select(
-                F.col("company_id").alias("_t_id"), F.col("period_month").alias("_t_month")
-            )
-            in_touched = F.col("company_id").eqNullSafe(F.col("_t_id")) & F.col("period_month").eqNullSafe(
-                F.col("_t_month")
-            )
-            relevant = stored.join(groups, in_touched, "left_semi")
-            reranked = self._rank(relevant)
-            kept = self.latest_table.read_buckets(buckets).join(groups, in_touched, "left_anti")
-            self.latest_table.stage(batch, kept.unionByName(reranked))
+            if not is_first:
+                new = new.cache()
+                stored = self.staged_table.read_buckets(new.select(BUCKET).distinct())
+            versions_now = self.staged_table.stage(batch, self._merged(stored, new))
+            self.latest_table.stage(batch, by_bucket(self._rank(versions_now)))
             self.staged_table.apply(batch)
             self.latest_table.apply(batch)
         finally:
             new.unpersist()
 
     def latest(self) -> DataFrame:
-        """The latest version of every company-month seen so far (all version columns)."""
+        """The latest version of every company-month seen so far (``VERSION_COLUMNS``)."""
         return self.latest_table.read().drop(BUCKET)

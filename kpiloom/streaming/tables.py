@@ -2,22 +2,24 @@
 
 A keyed table is a Parquet folder partitioned by ``bucket`` =
 pmod(xxhash64(key), n). An upsert computes the new contents of only the buckets
-a batch touches, writes them to a pending folder named after the batch, and
-then replaces exactly those partitions with dynamic partition overwrite. A
-commit marker per batch makes a re-run a no-op; a batch stopped after its
-pending folder was complete resumes by re-applying that folder, so a stop at
-any point neither loses nor doubles rows.
+a batch touches and writes them once, to a folder of the batch. From its commit
+marker on, readers take those buckets from there and the others from where they
+were. A committed batch is a no-op when it is run again; one stopped after its
+folder was complete resumes by committing that folder, so a stop at any point
+neither loses nor doubles rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from kpiloom.sources.storage import exists, touch
+from kpiloom.session import shuffles_removed
+from kpiloom.sources.storage import exists, names, touch
 
 BUCKET = "bucket"
+STEP = "step"
 
 
 def bucket_of(key: str, buckets: int) -> Column:
@@ -25,6 +27,11 @@ def bucket_of(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def by_bucket(rows: DataFrame) -> DataFrame:
+    """Rows dealt so that few tasks write to each bucket; several do, as all unresolved rows share one."""
+    return rows.repartition(BUCKET, "period_month")
+
+
 class KeyedTable:
     """A bucketed Parquet table with batch-level commit markers."""
 
@@ -41,11 +48,25 @@ class KeyedTable:
     def data(self) -> str:
         return f"{self.path}/data"
 
+    def steps(self) -> dict[str, str]:
+        """The folder of each batch that was written, oldest first; its name begins with its number."""
+        return {name.split("-", 1)[1]: name for name in names(self.spark, self.data)}
+
+    def current(self) -> dict[str, str]:
+        """Each bucket's newest committed folder."""
+        committed = set(names(self.spark, f"{self.path}/_commits"))
+        folders = [f"{self.data}/{step}" for batch, step in self.steps().items() if batch in committed]
+        return {name: f"{f}/{name}" for f in folders for name in names(self.spark, f) if name.startswith(f"{BUCKET}=")}
+
     def read(self) -> DataFrame:
         """Current rows, with the ``bucket`` column."""
-        if exists(self.spark, self.data):
-            return self.spark.read.schema(self.schema).parquet(self.data)
-        return self.spark.createDataFrame([], self.schema)
+        return self._rows(list(self.current().values()))
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        schema = StructType([*self.schema.fields, StructField(STEP, StringType())])
+        return self.spark.read.schema(schema).option("basePath", self.data).parquet(*folders).select(*self.schema.fieldNames())
 
     def read_buckets(self, buckets: DataFrame) -> DataFrame:
         """Current rows of the given buckets (a one-column ``bucket`` frame).
@@ -62,28 +83,18 @@ class KeyedTable:
     def committed(self, batch: str) -> bool:
         return exists(self.spark, f"{self.path}/_commits/{batch}")
 
-    def pending(self, batch: str) -> str:
-        return f"{self.path}/_pending/{batch}"
-
-    def stage(self, batch: str, rows: DataFrame) -> None:
-        """Write the new contents of the touched buckets for ``batch``."""
-        target = self.pending(batch)
-        if exists(self.spark, f"{target}/_READY"):
-            return
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(target)
-        touch(self.spark, f"{target}/_READY")
+    def stage(self, batch: str, rows: DataFrame) -> DataFrame:
+        """Write the new contents of the touched buckets for ``batch``, dealt as by ``by_bucket``, and read them."""
+        steps = self.steps()
+        number = 1 + max((int(step.split("=")[1].split("-")[0]) for step in steps.values()), default=0)
+        target = f"{self.data}/{steps.get(batch, f'{STEP}={number:010d}-{batch}')}"
+        if not exists(self.spark, f"{target}/_READY"):
+            writer = rows.select(*self.schema.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "static")
+            with shuffles_removed(self.spark):
+                writer.partitionBy(BUCKET).parquet(target)
+            touch(self.spark, f"{target}/_READY")
+        return self._rows([f"{target}/{name}" for name in names(self.spark, target) if name.startswith(f"{BUCKET}=")])
 
     def apply(self, batch: str) -> None:
-        """Replace the touched partitions with the staged contents, then commit."""
-        if self.committed(batch):
-            return
-        staged = self.spark.read.schema(self.schema).parquet(self.pending(batch))
-        # A bucket's months go to several writers, as all unresolved rows share one bucket.
-        (
-            staged.repartition(BUCKET, F.pmod(F.xxhash64("period_month"), F.lit(8)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.data)
-        )
-        touch(self.spark, f"{self.path}/_commits/{batch}")
+        """Make what was staged for ``batch`` the current contents of its buckets."""
+        self.mark(batch)

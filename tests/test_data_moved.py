@@ -12,6 +12,8 @@ from kpiloom.operators.spine import expected_months
 from kpiloom.operators.versions import latest_versions, newest_versions
 from kpiloom.plans.build import Build
 from kpiloom.plans.history import trace_figures
+from kpiloom.sources.storage import job_path
+from kpiloom.streaming.jobs import stream_latest_versions
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +53,10 @@ def test_an_amount_is_compared_in_about_one_cell(spark):
     close = amounts.crossJoin(spark.range(-width, width + 1)).select("a", (F.col("a") + F.col("id")).alias("b"))
     found = close.withColumn("cell", gaps.cell(F.col("b"), width)).join(near, ["a", "cell"])
     assert found.count() == close.count()
+
+
+def test_a_batch_is_written_once_to_a_keyed_table(spark, tmp_path):
+    folder = folder_with(tmp_path, [fixtures.SUBMISSIONS])
+    newest = stream_latest_versions(spark, folder)
+    written = f"{job_path(spark, 'stream_latest', folder)}/store/latest"
+    assert spark.read.option("recursiveFileLookup", "true").parquet(written).count() == newest.count() > 0

@@ -46,6 +46,11 @@ class KeyedTable:
 
     @property
     def data(self) -> str:
+        return f"{self.path}/batches"
+
+    @property
+    def earlier(self) -> str:
+        """Where tables that earlier versions wrote have their buckets."""
         return f"{self.path}/data"
 
     def steps(self) -> dict[str, str]:
@@ -55,7 +60,7 @@ class KeyedTable:
     def current(self) -> dict[str, str]:
         """Each bucket's newest committed folder."""
         committed = set(names(self.spark, f"{self.path}/_commits"))
-        folders = [f"{self.data}/{step}" for batch, step in self.steps().items() if batch in committed]
+        folders = [self.earlier, *(f"{self.data}/{step}" for batch, step in self.steps().items() if batch in committed)]
         return {name: f"{f}/{name}" for f in folders for name in names(self.spark, f) if name.startswith(f"{BUCKET}=")}
 
     def read(self) -> DataFrame:
@@ -63,10 +68,13 @@ class KeyedTable:
         return self._rows(list(self.current().values()))
 
     def _rows(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
         schema = StructType([*self.schema.fields, StructField(STEP, StringType())])
-        return self.spark.read.schema(schema).option("basePath", self.data).parquet(*folders).select(*self.schema.fieldNames())
+        rows = self.spark.createDataFrame([], self.schema)
+        for base in (self.earlier, self.data):
+            if some := [f for f in folders if f.startswith(f"{base}/")]:
+                stored = self.spark.read.schema(schema).option("basePath", base).parquet(*some).select(*self.schema.fieldNames())
+                rows = stored if len(some) == len(folders) else rows.unionByName(stored)
+        return rows
 
     def read_buckets(self, buckets: DataFrame) -> DataFrame:
         """Current rows of the given buckets (a one-column ``bucket`` frame).

@@ -13,7 +13,8 @@ from kpiloom.operators.versions import latest_versions, newest_versions
 from kpiloom.plans.build import Build
 from kpiloom.plans.history import trace_figures
 from kpiloom.sources.storage import job_path
-from kpiloom.streaming.jobs import stream_latest_versions
+from kpiloom.streaming.jobs import incremental_latest_merge, stream_latest_versions
+from kpiloom.streaming.tables import KeyedTable
 
 
 @pytest.fixture(scope="module")
@@ -55,8 +56,20 @@ def test_an_amount_is_compared_in_about_one_cell(spark):
     assert found.count() == close.count()
 
 
-def test_a_batch_is_written_once_to_a_keyed_table(spark, tmp_path):
+@pytest.mark.parametrize("job, root", [(stream_latest_versions, "stream_latest"), (incremental_latest_merge, "incremental_latest")])
+def test_a_batch_is_written_once_to_a_keyed_table(spark, tmp_path, job, root):
     folder = folder_with(tmp_path, [fixtures.SUBMISSIONS])
-    newest = stream_latest_versions(spark, folder)
-    written = f"{job_path(spark, 'stream_latest', folder)}/store/latest"
+    newest = job(spark, folder)
+    written = f"{job_path(spark, root, folder)}/store/latest"
     assert spark.read.option("recursiveFileLookup", "true").parquet(written).count() == newest.count() > 0
+
+
+def test_buckets_stored_by_earlier_versions_stay_until_a_batch_replaces_them(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "company_id string, bucket int")
+    rows.write.partitionBy("bucket").parquet(f"{tmp_path}/data")
+    table = KeyedTable(spark, str(tmp_path), rows.schema, "company_id", 4)
+    assert {*map(tuple, table.read().collect())} == {("a", 1), ("b", 2)}
+    table.stage("next", spark.createDataFrame([("c", 2), ("d", 3)], rows.schema))
+    assert table.read().count() == 2
+    table.apply("next")
+    assert {*map(tuple, table.read().collect())} == {("a", 1), ("c", 2), ("d", 3)}

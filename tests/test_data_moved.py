@@ -12,7 +12,9 @@ from kpiloom.operators.spine import expected_months
 from kpiloom.operators.versions import latest_versions, newest_versions
 from kpiloom.plans.build import Build
 from kpiloom.plans.history import trace_figures
+from kpiloom.sources.deliveries import judge_deliveries
 from kpiloom.sources.storage import job_path
+from kpiloom.sources.tables import ddl
 from kpiloom.streaming.jobs import incremental_latest_merge, stream_latest_versions
 from kpiloom.streaming.tables import KeyedTable
 
@@ -73,3 +75,9 @@ def test_buckets_stored_by_earlier_versions_stay_until_a_batch_replaces_them(spa
     assert table.read().count() == 2
     table.apply("next")
     assert {*map(tuple, table.read().collect())} == {("a", 1), ("c", 2), ("d", 3)}
+
+
+def test_delivered_files_are_dealt_to_several_tasks(spark):
+    files = [(f"f{i}.csv", "a", "fx_rates", None, bytearray(b"month\n")) for i in range(40)]
+    delivered = spark.createDataFrame(files, ddl("delivery_files")).coalesce(1)
+    assert judge_deliveries(delivered).select("outcome", F.spark_partition_id().alias("task")).distinct().count() > 3

@@ -33,7 +33,18 @@ def test_newest_versions_are_found_without_ranking_all(build):
     assert newest.columns and set(newest.columns) == set(ranked.columns)
     assert same(newest.select(*ranked.columns), ranked)
     assert "hashpartitioning(_class" not in plan(Build(build.inputs, build.params).latest)
-    assert plan(newest).count("Exchange hashpartitioning") < plan(ranked).count("Exchange hashpartitioning")
+    assert plan(newest).count("Exchange hashpartitioning") == plan(ranked).count("Exchange hashpartitioning")
+
+
+def test_ranking_moves_the_staged_submissions_once(build):
+    staged, ranked = plan(build.staged), plan(build.versions)
+    assert ranked.count("Exchange hashpartitioning") == staged.count("Exchange hashpartitioning") + 1
+
+
+def test_stored_versions_serve_as_staged_submissions_too(spark, build):
+    stored = Build(build.inputs, build.params).materialise()
+    assert same(stored.staged.select(*build.staged.columns), build.staged)
+    assert "FileScan parquet" in plan(stored.staged)
 
 
 def test_expected_months_are_not_sent_whole_to_every_task(build):

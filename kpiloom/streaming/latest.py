@@ -4,7 +4,7 @@ Two keyed tables under one folder: the staged versions seen so far (exact
 copies counted once, keeping the earliest landing time) and the latest version
 of each company-month. A batch of newly landed rows is staged with the same
 cleansing as the full build; only the buckets it touches are ranked again, over
-all their versions, with the same skew-safe ranking. The final table
+all their versions, with the same ranking. The final table
 therefore equals the latest versions of a full rebuild, whatever the arrival
 order, and a re-run or resumed batch changes nothing.
 """

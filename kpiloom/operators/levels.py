@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,7 +72,8 @@ def propose_overrides(latest: DataFrame, params: Params) -> DataFrame:
     rows = rows.withColumns({f"{m}_median": trailing_median(m, "company_id", "period_month", params.median_window) for m in amounts})
     multiple = params.outlier_multiple
 
-    def proposal(metric: str) -> DataFrame:
+    def proposal(metric: str) -> Column:
+        """The proposal for a row's metric, null without one."""
         value = F.col(metric).cast("double")
         if metric == "gross_churn_pct":
             median, low, proposed = F.lit(None).cast("double"), F.lit(params.churn_pct_min), value * 100
@@ -83,12 +82,13 @@ def propose_overrides(latest: DataFrame, params: Params) -> DataFrame:
             median = F.col(f"{metric}_median")
             proposed = shifted(value, F.round(F.log10(F.when((value > 0) & (median > 0), median / value))))
             wanted = ((value > multiple * median) | (value < median / multiple)) & proposed.between(median / multiple, median * multiple)
-        return rows.filter(wanted & ~F.array_contains("dq_flags", CORRECTED[metric])).select(
-            "company_id", F.lit(metric).alias("metric"), F.date_format("period_month", "yyyy-MM").alias("period_month"),
+        found = F.struct(
+            F.lit(metric).alias("metric"), F.date_format("period_month", "yyyy-MM").alias("period_month"),
             value.alias("submitted_value"), proposed.alias("proposed_value"), median.alias("trailing_median"),
         )
+        return F.when(wanted & ~F.array_contains("dq_flags", CORRECTED[metric]), found)
 
-    return reduce(DataFrame.unionByName, map(proposal, METRICS))
+    return rows.select("company_id", F.inline(F.array_compact(F.array(*map(proposal, METRICS)))))
 
 
 def load_profiles(submissions: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from test_streaming import folder_with, same
 
 from kpiloom.operators import gaps
+from kpiloom.operators.levels import propose_overrides
 from kpiloom.operators.spine import expected_months
 from kpiloom.operators.versions import latest_versions, newest_versions
 from kpiloom.plans.build import Build
@@ -41,6 +42,10 @@ def test_ranking_moves_the_staged_submissions_once(build):
     assert ranked.count("Exchange hashpartitioning") == staged.count("Exchange hashpartitioning") + 1
 
 
+def test_overrides_are_proposed_from_one_reading(build):
+    assert plan(propose_overrides(build.latest, build.params)).count("Window ") == plan(build.latest).count("Window ") + 1
+
+
 def test_stored_versions_serve_as_staged_submissions_too(spark, build):
     stored = Build(build.inputs, build.params).materialise()
     assert same(stored.staged.select(*build.staged.columns), build.staged)

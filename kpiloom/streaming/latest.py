@@ -52,7 +52,7 @@ class LatestVersionStore:
             self.inputs.currency_aliases,
             self.inputs.kpi_overrides,
             keep_load_time=True,
-        )
+        ).drop("reporting_currency")
         return staged.withColumns({COPIES: F.lit(1), BUCKET: bucket_of("company_id", self.buckets)})
 
     @staticmethod
@@ -61,7 +61,7 @@ class LatestVersionStore:
 
         Versions that are stored already do not count again.
         """
-        rows = by_bucket(stored.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True))))
+        rows = stored.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True))).repartition(BUCKET, "period_month")
         keys = [c for c in new.columns if c not in ("first_loaded_at", COPIES)]
         copies = F.greatest(F.sum(F.when(F.col("_new"), F.col(COPIES))), F.max(F.when(~F.col("_new"), F.col(COPIES))))
         return rows.groupBy(*keys).agg(F.min("first_loaded_at").alias("first_loaded_at"), copies.cast("int").alias(COPIES))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from test_streaming import folder_with, same
 
-from kpiloom.operators import gaps
+from kpiloom.operators import cleanse, gaps, sizing
 from kpiloom.operators.levels import propose_overrides
 from kpiloom.operators.spine import expected_months
 from kpiloom.operators.versions import latest_versions, newest_versions
@@ -42,6 +42,39 @@ def test_ranking_moves_the_staged_submissions_once(build):
     assert ranked.count("Exchange hashpartitioning") == staged.count("Exchange hashpartitioning") + 1
 
 
+def moves(text, leaf):
+    """How often the rows of the first scan that holds ``leaf`` are dealt to other tasks."""
+    lines = text.splitlines()
+    at = next(i for i, line in enumerate(lines) if leaf in line and "Scan" in line)
+    depth, found = len(lines[at]), 0
+    for line in reversed(lines[: at + 1]):
+        start = len(line) - len(line.lstrip(" :+-"))
+        if start < depth:
+            depth, found = start, found + line.lstrip(" :+-").startswith("Exchange")
+    return found
+
+
+def test_submissions_meet_large_company_tables_without_moving_again(spark, tmp_path, build, monkeypatch):
+    folder = folder_with(tmp_path, [fixtures.SUBMISSIONS])
+    few = Build.from_folder(spark, folder, fixtures.PARAMS)
+    expected = {stage: getattr(few, stage).collect() for stage in ("versions", "latest")}
+    monkeypatch.setattr(sizing.is_small, "__defaults__", (0,))
+    monkeypatch.setattr(sizing.broadcast_if_small, "__defaults__", (0,))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        many = Build.from_folder(spark, folder, fixtures.PARAMS)
+        staged = cleanse.resolve_company(
+            cleanse.drop_exact_duplicates(cleanse.deal_by_code(many.inputs.submissions)), many.companies, many.inputs.code_aliases,
+            cleanse.about_companies(many.companies, many.inputs.kpi_overrides),
+        )
+        assert moves(plan(staged), "file") == 1
+        for stage, rows in expected.items():
+            assert sorted(map(str, getattr(many, stage).collect())) == sorted(map(str, rows))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_overrides_are_proposed_from_one_reading(build):
     assert plan(propose_overrides(build.latest, build.params)).count("Window ") == plan(build.latest).count("Window ") + 1
 

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from kpiloom.session import shuffles_removed
+from kpiloom.functions.columns import month_part
+from kpiloom.session import joined_where_rows_are, shuffles_removed
 from kpiloom.sources.storage import exists, names, touch
 
 BUCKET = "bucket"
@@ -29,7 +30,7 @@ def bucket_of(key: str, buckets: int) -> Column:
 
 def by_bucket(rows: DataFrame) -> DataFrame:
     """Rows dealt so that few tasks write to each bucket; several do, as all unresolved rows share one."""
-    return rows.repartition(BUCKET, "period_month")
+    return rows.repartition(BUCKET, month_part("period_month"))
 
 
 class KeyedTable:
@@ -98,8 +99,8 @@ class KeyedTable:
         target = f"{self.data}/{steps.get(batch, f'{STEP}={number:010d}-{batch}')}"
         if not exists(self.spark, f"{target}/_READY"):
             writer = rows.select(*self.schema.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "static")
-            with shuffles_removed(self.spark):
-                writer.partitionBy(BUCKET).parquet(target)
+            with shuffles_removed(self.spark), joined_where_rows_are(self.spark):
+                writer.option("compression", "zstd").partitionBy(BUCKET).parquet(target)
             touch(self.spark, f"{target}/_READY")
         return self._rows([f"{target}/{name}" for name in names(self.spark, target) if name.startswith(f"{BUCKET}=")])
 

@@ -112,7 +112,9 @@ def test_a_batch_is_written_once_to_a_keyed_table(spark, tmp_path, job, root):
     folder = folder_with(tmp_path, [fixtures.SUBMISSIONS])
     newest = job(spark, folder)
     written = f"{job_path(spark, root, folder)}/store/latest"
-    assert spark.read.option("recursiveFileLookup", "true").parquet(written).count() == newest.count() > 0
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(written)
+    assert stored.count() == newest.count() > 0
+    assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
 
 
 def test_buckets_stored_by_earlier_versions_stay_until_a_batch_replaces_them(spark, tmp_path):
